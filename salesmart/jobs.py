@@ -12,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.plans import baskets as B
+from salesmart.plans import demand as D
 from salesmart.plans import orders as O
 from salesmart.plans import products as P
 from salesmart.plans import reports as R
+from salesmart.plans import seasons as C
+from salesmart.plans import segments as S
 from salesmart.plans.warehouse import Warehouse, append_new_orders, loaded_warehouse
 from salesmart.session import new_run_dir
 from salesmart.sources.extracts import Extracts
@@ -201,3 +205,139 @@ def sales_years_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_year_stack_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.product_year_stack(*_star(spark, source_dir))
+
+
+# Mining --------------------------------------------------------------------
+#
+# Models are fitted once per Spark application and extract folder, so the
+# jobs that show one model's sides (assignments and centres, predictions and
+# coefficients, tree and confusion matrix) describe the same fit.
+
+_MODELS: dict[tuple, object] = {}
+
+
+def _once(spark: SparkSession, source_dir: str, what: str, fit):
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), what)
+    if key not in _MODELS:
+        _MODELS[key] = fit()
+    return _MODELS[key]
+
+
+def customer_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.customer_features(_star(spark, source_dir)[0])
+
+
+def customer_features_scaled_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.min_max_scale(customer_features_job(spark, source_dir), S.FEATURES)
+
+
+def _segments(spark: SparkSession, source_dir: str, scaled: bool) -> S.Segmentation:
+    features = customer_features_scaled_job if scaled else customer_features_job
+    return _once(spark, source_dir, f"segments-{scaled}",
+                 lambda: S.segment_customers(features(spark, source_dir)))
+
+
+def segment_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _segments(spark, source_dir, False).assignments
+
+
+def segment_customers_scaled_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _segments(spark, source_dir, True).assignments
+
+
+def segment_centers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.centres_frame(spark, _segments(spark, source_dir, False))
+
+
+def segment_centers_scaled_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.centres_frame(spark, _segments(spark, source_dir, True))
+
+
+def monthly_product_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.monthly_product_features(_star(spark, source_dir)[0])
+
+
+def target_correlation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.target_correlation(monthly_product_features_job(spark, source_dir))
+
+
+def demand_split_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.demand_split(monthly_product_features_job(spark, source_dir)).select(
+        "product_sk", "order_month", "is_test")
+
+
+def _demand(spark: SparkSession, source_dir: str) -> D.DemandModel:
+    return _once(spark, source_dir, "demand",
+                 lambda: D.fit_demand(D.demand_split(monthly_product_features_job(spark, source_dir))))
+
+
+def demand_predictions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _demand(spark, source_dir).predictions
+
+
+def demand_regression_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.coefficients_frame(_demand(spark, source_dir), spark)
+
+
+def regression_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.regression_metrics(_demand(spark, source_dir).predictions)
+
+
+def actual_vs_predicted_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.actual_vs_predicted(monthly_product_features_job(spark, source_dir),
+                                 _demand(spark, source_dir).predictions)
+
+
+def season_category_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.season_category_lines(*_star(spark, source_dir))
+
+
+def category_cardinality_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.category_cardinality(season_category_lines_job(spark, source_dir))
+
+
+def season_category_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classifier rows; refused lines are written to ``classifier_rejects`` beside the warehouse."""
+    lines = season_category_lines_job(spark, source_dir)
+    wh = loaded_warehouse(spark, source_dir)
+    if not wh.store.exists("classifier_rejects"):
+        wh.store.overwrite(C.refused_classifier_lines(lines), "classifier_rejects")
+    return C.season_category_features(lines)
+
+
+def season_category_split_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.season_category_split(season_category_features_job(spark, source_dir))
+
+
+def _season_tree(spark: SparkSession, source_dir: str) -> C.Node:
+    return _once(spark, source_dir, "season-tree",
+                 lambda: C.fit_season_tree(season_category_split_job(spark, source_dir)))
+
+
+def season_category_tree_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.tree_rules(spark, _season_tree(spark, source_dir), season_category_split_job(spark, source_dir))
+
+
+def category_predictions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.category_predictions(_season_tree(spark, source_dir), season_category_split_job(spark, source_dir))
+
+
+def confusion_matrix_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.confusion_matrix(spark, category_predictions_job(spark, source_dir))
+
+
+def order_baskets_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return B.order_baskets(*_star(spark, source_dir))
+
+
+def basket_presence_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return B.basket_presence(order_baskets_job(spark, source_dir))
+
+
+def frequent_itemsets_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return B.frequent_itemsets(order_baskets_job(spark, source_dir))
+
+
+def association_rules_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    baskets = order_baskets_job(spark, source_dir)
+    return B.association_rules(B.frequent_itemsets(baskets), baskets.count())
