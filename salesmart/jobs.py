@@ -19,6 +19,7 @@ from salesmart.plans import products as P
 from salesmart.plans import reports as R
 from salesmart.plans import seasons as C
 from salesmart.plans import segments as S
+from salesmart.streaming import jobs as stream
 from salesmart.plans.warehouse import Warehouse, append_new_orders, loaded_warehouse
 from salesmart.session import new_run_dir
 from salesmart.sources.extracts import Extracts
@@ -341,3 +342,23 @@ def frequent_itemsets_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def association_rules_job(spark: SparkSession, source_dir: str) -> DataFrame:
     baskets = order_baskets_job(spark, source_dir)
     return B.association_rules(B.frequent_itemsets(baskets), baskets.count())
+
+
+# Streaming -----------------------------------------------------------------
+
+def stream_top_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the top-ten report current from the keyed fact read as a stream."""
+    wh = loaded_warehouse(spark, source_dir)
+    return stream.top_products_job(spark, wh.store.path("order_details"), wh.table("product"),
+                                   new_run_dir(spark, "stream-top"))
+
+
+def stream_fact_append_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load AW order lines from the header extract read as a stream."""
+    return stream.fact_append_job(spark, source_dir, new_run_dir(spark, "stream-fact"))
+
+
+def stream_date_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the date table current from the fact's order lines read as a stream."""
+    wh = loaded_warehouse(spark, source_dir)
+    return stream.date_dimension_job(spark, wh.store.path("order_lines"), new_run_dir(spark, "stream-dates"))

@@ -82,7 +82,16 @@ def _candidates(stats: DataFrame, totals: DataFrame, keys: list[str]) -> DataFra
 
 def top_products(lines: DataFrame, product: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k best-selling distinct product names with all-time totals."""
-    stats = product_line_stats(lines)
+    return top_products_from_stats(product_line_stats(lines), product, k)
+
+
+def top_products_from_stats(stats: DataFrame, product: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The top-k report from per-(product_sk, product_productid) line statistics.
+
+    The statistics merge by sum, max and min, so they can be kept up to date
+    incrementally (for example by a streaming aggregation) and the report
+    recomputed from them at any time.
+    """
     cands = _candidates(stats, totals_per_id(stats), ["product_productid"])
     return top_k(ranked_names(cands, product), report_order(), k).select(*REPORT_COLUMNS)
 
