@@ -137,30 +137,41 @@ class LoadCounts:
     rejected: int
 
 
+def load_keyed_dimension(store: TableStore, table: str, rows: DataFrame, keys: list[str], sk: str,
+                         columns: list[str]) -> tuple[int, int]:
+    """Insert the rows whose key is absent, numbered after the table's largest key.
+
+    New rows are staged first, then numbered from the staged files (so the
+    numbering is fixed even if tasks rerun) and appended. Returns
+    (inserted, skipped); on a first load into an empty table the keys are
+    exactly 1..N.
+    """
+    if store.exists(table):
+        existing = store.read(table)
+        start = max_key(existing, sk)
+        new_rows = rows.join(existing.select(*keys).distinct(), keys, "left_anti")
+    else:
+        existing, start, new_rows = None, 0, rows
+    batch = store.stage(new_rows, table)
+    inserted = batch.count()
+    keyed = number_written_rows(batch, sk, start=start).select(*columns)
+    if existing is None:
+        store.overwrite(keyed, table)
+    elif inserted:
+        keyed.write.mode("append").parquet(store.path(table))
+    return inserted, rows.count() - inserted
+
+
 def load_dim_product(store: TableStore, src: Extracts) -> LoadCounts:
     """Load the product dimension; a rerun inserts nothing and keeps every key.
 
-    New (source, product id) rows are staged, then numbered after the
-    largest key already in the table (``number_written_rows`` reads the
-    staged files, so the numbering is fixed) and appended; rows already
-    present are skipped, the existing row winning. Refused products go to
-    ``product_rejects`` with a reason.
+    New (source, product id) rows get keys after the largest key already in
+    the table; rows already present are skipped (the existing row wins).
+    Refused products go to ``product_rejects`` with a reason.
     """
     accepted = one_row_per_key(with_product_prefix(conformed_products(src)), DIM_PRODUCT_KEY)
     rejected = refused_products(src.aw_product, src.nw_products, src.ac_product)
     store.insert_absent(rejected, "product_rejects", ["source", "productid", "reason"])
-
-    if store.exists("product"):
-        existing = store.read("product")
-        start = max_key(existing, "product_sk")
-        new_rows = accepted.join(existing.select(*DIM_PRODUCT_KEY).distinct(), DIM_PRODUCT_KEY, "left_anti")
-    else:
-        existing, start, new_rows = None, 0, accepted
-    batch = store.stage(new_rows, "product")
-    inserted = batch.count()
-    keyed = number_written_rows(batch, "product_sk", start=start).select(*DIM_PRODUCT_COLUMNS)
-    if existing is None:
-        store.overwrite(keyed, "product")
-    elif inserted:
-        keyed.write.mode("append").parquet(store.path("product"))
-    return LoadCounts("product", inserted, accepted.count() - inserted, rejected.count())
+    inserted, skipped = load_keyed_dimension(store, "product", accepted, DIM_PRODUCT_KEY, "product_sk",
+                                             DIM_PRODUCT_COLUMNS)
+    return LoadCounts("product", inserted, skipped, rejected.count())

@@ -60,6 +60,14 @@ WAREHOUSE_DDL = {
                      "shipping_date TIMESTAMP_NTZ, product_productid BIGINT, employee_employeeid BIGINT, "
                      "customer_id STRING, source STRING, product_sk BIGINT",
     "date_table": "DATE_date DATE, DATE_year_nr INT, DATE_month_nr INT, DATE_day_nr INT",
+    "customer": "customer_sk BIGINT, customer_id STRING, customer_company_name STRING, "
+                "customer_address STRING, customer_city STRING, customer_zip STRING, customer_phone STRING, "
+                "customer_source STRING",
+    "employee": "employee_sk BIGINT, employee_employeeid BIGINT, employee_title STRING, "
+                "employee_gender STRING, employee_city STRING, employee_region STRING, "
+                "employee_country STRING, employee_hiredate DATE, employee_birthdate DATE, "
+                "employee_source STRING",
+    "employee_rejects": "source STRING, employeeid BIGINT, reason STRING",
 }
 
 # Columns of one conformed product row before the warehouse prefix is added.
