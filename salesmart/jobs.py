@@ -225,7 +225,8 @@ def _once(spark: SparkSession, source_dir: str, what: str, fit):
 
 
 def customer_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.customer_features(_star(spark, source_dir)[0])
+    wh = loaded_warehouse(spark, source_dir)
+    return wh.derived("customer_features", lambda: S.customer_features(wh.table("order_details")))
 
 
 def customer_features_scaled_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -238,24 +239,32 @@ def _segments(spark: SparkSession, source_dir: str, scaled: bool) -> S.Segmentat
                  lambda: S.segment_customers(features(spark, source_dir)))
 
 
+def _segment_table(spark: SparkSession, source_dir: str, scaled: bool) -> DataFrame:
+    wh = loaded_warehouse(spark, source_dir)
+    name = "customer_segments_scaled" if scaled else "customer_segments"
+    return wh.derived(name, lambda: _segments(spark, source_dir, scaled).assignments)
+
+
 def segment_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _segments(spark, source_dir, False).assignments
+    return _segment_table(spark, source_dir, False)
 
 
 def segment_customers_scaled_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _segments(spark, source_dir, True).assignments
+    return _segment_table(spark, source_dir, True)
 
 
 def segment_centers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.centres_frame(spark, _segments(spark, source_dir, False))
+    return S.segment_centres(_segment_table(spark, source_dir, False))
 
 
 def segment_centers_scaled_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.centres_frame(spark, _segments(spark, source_dir, True))
+    return S.segment_centres(_segment_table(spark, source_dir, True))
 
 
 def monthly_product_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.monthly_product_features(_star(spark, source_dir)[0])
+    wh = loaded_warehouse(spark, source_dir)
+    return wh.derived("monthly_product_features",
+                      lambda: D.monthly_product_features(wh.table("order_details")))
 
 
 def target_correlation_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -273,7 +282,8 @@ def _demand(spark: SparkSession, source_dir: str) -> D.DemandModel:
 
 
 def demand_predictions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _demand(spark, source_dir).predictions
+    wh = loaded_warehouse(spark, source_dir)
+    return wh.derived("demand_predictions", lambda: _demand(spark, source_dir).predictions)
 
 
 def demand_regression_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -281,12 +291,12 @@ def demand_regression_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def regression_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.regression_metrics(_demand(spark, source_dir).predictions)
+    return D.regression_metrics(demand_predictions_job(spark, source_dir))
 
 
 def actual_vs_predicted_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.actual_vs_predicted(monthly_product_features_job(spark, source_dir),
-                                 _demand(spark, source_dir).predictions)
+                                 demand_predictions_job(spark, source_dir))
 
 
 def season_category_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -299,15 +309,16 @@ def category_cardinality_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def season_category_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classifier rows; refused lines are written to ``classifier_rejects`` beside the warehouse."""
-    lines = season_category_lines_job(spark, source_dir)
     wh = loaded_warehouse(spark, source_dir)
-    if not wh.store.exists("classifier_rejects"):
-        wh.store.overwrite(C.refused_classifier_lines(lines), "classifier_rejects")
-    return C.season_category_features(lines)
+    wh.derived("classifier_rejects",
+               lambda: C.refused_classifier_lines(season_category_lines_job(spark, source_dir)))
+    return C.season_category_features(season_category_lines_job(spark, source_dir))
 
 
 def season_category_split_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.season_category_split(season_category_features_job(spark, source_dir))
+    wh = loaded_warehouse(spark, source_dir)
+    return wh.derived("season_category_split",
+                      lambda: C.season_category_split(season_category_features_job(spark, source_dir)))
 
 
 def _season_tree(spark: SparkSession, source_dir: str) -> C.Node:
@@ -328,7 +339,8 @@ def confusion_matrix_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_baskets_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return B.order_baskets(*_star(spark, source_dir))
+    wh = loaded_warehouse(spark, source_dir)
+    return wh.derived("order_baskets", lambda: B.order_baskets(*_star(spark, source_dir)))
 
 
 def basket_presence_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -336,12 +348,13 @@ def basket_presence_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def frequent_itemsets_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return B.frequent_itemsets(order_baskets_job(spark, source_dir))
+    wh = loaded_warehouse(spark, source_dir)
+    return wh.derived("frequent_itemsets", lambda: B.frequent_itemsets(order_baskets_job(spark, source_dir)))
 
 
 def association_rules_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    baskets = order_baskets_job(spark, source_dir)
-    return B.association_rules(B.frequent_itemsets(baskets), baskets.count())
+    baskets = order_baskets_job(spark, source_dir).count()
+    return B.association_rules(frequent_itemsets_job(spark, source_dir), baskets)
 
 
 # Streaming -----------------------------------------------------------------

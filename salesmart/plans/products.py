@@ -157,7 +157,8 @@ def load_keyed_dimension(store: TableStore, table: str, rows: DataFrame, keys: l
     keyed = number_written_rows(batch, sk, start=start).select(*columns)
     if existing is None:
         store.overwrite(keyed, table)
-    elif inserted:
+        return inserted, 0
+    if inserted:
         keyed.write.mode("append").parquet(store.path(table))
     return inserted, rows.count() - inserted
 

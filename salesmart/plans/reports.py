@@ -75,8 +75,17 @@ def report_order() -> list[Column]:
 REPORT_COLUMNS = ["rank", "product_name", "total_quantity", "total_value"]
 
 
-def _candidates(stats: DataFrame, totals: DataFrame, keys: list[str]) -> DataFrame:
-    return (stats.join(bounded(totals), keys, "left")
+def _candidates(stats: DataFrame, keys: list[str]) -> DataFrame:
+    """Attach each stats row's total quantity (summed over ``keys``) and best value.
+
+    The total is a window sum over the small statistics table, which holds
+    at most one row per company for a product id, so the fact is scanned
+    once and no window ever sees more than a handful of rows.
+    """
+    w = Window.partitionBy(*keys)
+    total = F.when(F.col("product_productid").isNotNull(),
+                   F.coalesce(F.sum("quantity").over(w), F.lit(0))).cast("bigint")
+    return (stats.withColumn("total_quantity", total)
             .withColumn("total_value", _best_value(F.col("total_quantity"))))
 
 
@@ -92,23 +101,21 @@ def top_products_from_stats(stats: DataFrame, product: DataFrame, k: int = TOP_K
     incrementally (for example by a streaming aggregation) and the report
     recomputed from them at any time.
     """
-    cands = _candidates(stats, totals_per_id(stats), ["product_productid"])
+    cands = _candidates(stats, ["product_productid"])
     return top_k(ranked_names(cands, product), report_order(), k).select(*REPORT_COLUMNS)
 
 
 def top_products_for_year(lines: DataFrame, product: DataFrame, year: int, k: int = TOP_K) -> DataFrame:
     """The top-k among lines ordered in ``year``; totals stay all-time."""
     stats = product_line_stats(lines, [_year().alias("year")])
-    totals = totals_per_id(stats)
-    cands = _candidates(stats.filter(F.col("year") == year), totals, ["product_productid"])
+    cands = _candidates(stats, ["product_productid"]).filter(F.col("year") == year)
     return top_k(ranked_names(cands, product), report_order(), k).select(*REPORT_COLUMNS)
 
 
 def top_products_every_year(lines: DataFrame, product: DataFrame, k: int = TOP_K) -> DataFrame:
     """The per-year top-k (all-time totals) for every order year, in one job."""
     stats = product_line_stats(lines, [_year().alias("year")])
-    cands = _candidates(stats.filter(F.col("year").isNotNull()), totals_per_id(stats),
-                        ["product_productid"])
+    cands = _candidates(stats, ["product_productid"]).filter(F.col("year").isNotNull())
     ranked = ranked_names(cands, product, ["year"])
     return top_k_per_group(ranked, ["year"], report_order(), k).select("year", *REPORT_COLUMNS)
 
@@ -118,14 +125,13 @@ def top_products_period_totals(lines: DataFrame, product: DataFrame, year: int,
     """The top-k for ``year`` with totals counted over that year's lines only."""
     in_year = lines.filter(_year() == year)
     stats = product_line_stats(in_year)
-    cands = _candidates(stats, totals_per_id(stats), ["product_productid"])
+    cands = _candidates(stats, ["product_productid"])
     return top_k(ranked_names(cands, product), report_order(), k).select(*REPORT_COLUMNS)
 
 
 def top_products_by_source(lines: DataFrame, product: DataFrame, k: int = TOP_K) -> DataFrame:
     """The top-k with totals kept apart per company (source, product id)."""
-    stats = product_line_stats(lines, [F.col("source")])
-    cands = _candidates(stats, totals_per_id(stats, ["source"]), ["source", "product_productid"])
+    cands = _candidates(product_line_stats(lines, [F.col("source")]), ["source", "product_productid"])
     return top_k(ranked_names(cands, product), report_order(), k).select(*REPORT_COLUMNS)
 
 
@@ -198,10 +204,8 @@ def product_year_stack(lines: DataFrame, product: DataFrame) -> DataFrame:
     The drawn height adds the product id's all-time total once per line, so
     it is lines x total per (key, id), summed per name and year.
     """
-    stats = product_line_stats(lines, [_year().alias("year")])
-    totals = totals_per_id(stats)
-    named = (stats.join(bounded(totals), "product_productid", "left")
-             .join(_names(product), "product_sk", "inner")
+    stats = _candidates(product_line_stats(lines, [_year().alias("year")]), ["product_productid"])
+    named = (stats.join(_names(product), "product_sk", "inner")
              .filter(F.col("product_name").isNotNull()))
     return (named.groupBy("product_name", "year")
             .agg(F.sum(F.col("n_lines") * F.col("total_quantity")).cast("bigint").alias("bar_height"),

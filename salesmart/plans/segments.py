@@ -90,7 +90,7 @@ def segment(points: DataFrame, features: list[str] = FEATURES, k: int = K, seed:
     distinct_points = points.select(*features).distinct().limit(k).count()
     k = max(1, min(k, distinct_points))
     vec = VectorAssembler(inputCols=features, outputCol="_v").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="_v").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, featuresCol="_v").fit(vec)
     centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
     members: list[int] = []
     for _ in range(max_refine):
@@ -132,6 +132,13 @@ def segment_customers(features: DataFrame, k: int = K, seed: int = SEED) -> Segm
     return segment(features, FEATURES, k, seed)
 
 
+def segment_centres(assignments: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """Centre (mean of members) and size of each cluster of an assignment table."""
+    return (assignments.groupBy("cluster")
+            .agg(*[F.avg(F.col(c).cast("double")).alias(f"center_{c}") for c in features],
+                 F.count(F.lit(1)).alias("members")))
+
+
 def centres_frame(spark: SparkSession, seg: Segmentation) -> DataFrame:
     rows = [(i, float(c[0]), float(c[1]), int(n)) for i, (c, n) in enumerate(zip(seg.centres, seg.members))]
     return spark.createDataFrame(

@@ -57,15 +57,20 @@ def resolve_product_keys(lines: DataFrame, product: DataFrame) -> DataFrame:
 
 
 def key_new_lines(store: TableStore) -> int:
-    """Number the order lines not yet in ``order_details`` and append them."""
+    """Number the order lines not yet in ``order_details`` and append them.
+
+    On the first load the written ``order_lines`` files are numbered
+    directly; later loads stage the new lines (an anti-join on source and
+    order id against ``order_details``) and number the staged files.
+    """
     lines = store.read("order_lines")
     if store.exists("order_details"):
         done = store.read("order_details")
         start = max_key(done, "order_details_sk")
-        todo = lines.join(done.select(*ORDER_KEY).distinct(), ORDER_KEY, "left_anti")
+        batch = store.stage(lines.join(done.select(*ORDER_KEY).distinct(), ORDER_KEY, "left_anti"),
+                            "order_details")
     else:
-        done, start, todo = None, 0, lines
-    batch = store.stage(todo, "order_details")
+        done, start, batch = None, 0, lines
     inserted = batch.count()
     keyed = resolve_product_keys(number_written_rows(batch, "order_details_sk", start=start),
                                  store.read("product")).select(*ORDER_DETAIL_COLUMNS)
@@ -105,14 +110,15 @@ class Warehouse:
         return load_dim_product(self.store, self.src)
 
     def load_order_lines(self) -> LoadCounts:
-        lines = all_order_lines(self.src)
-        total_before = self.store.read("order_lines").count() if self.store.exists("order_lines") else 0
-        self.store.insert_absent(all_refused_lines(self.src), "order_rejects",
-                                 ["order_id", "line_id", "product_productid", "reason"])
-        append_new_orders(self.store, "order_lines", lines)
-        inserted = self.store.read("order_lines").count() - total_before
-        rejected = self.store.read("order_rejects").count()
-        return LoadCounts("order_lines", inserted, lines.count() - inserted, rejected)
+        """Append lines of orders not yet loaded; refused AC lines go to ``order_rejects``.
+
+        Counts come from the written files; the sources are not read again
+        to count skipped lines (reported as 0).
+        """
+        rejected = self.store.insert_absent(all_refused_lines(self.src), "order_rejects",
+                                            ["order_id", "line_id", "product_productid", "reason"])
+        appended = append_new_orders(self.store, "order_lines", all_order_lines(self.src))
+        return LoadCounts("order_lines", appended.count(), 0, rejected.count())
 
     def load_order_details(self) -> LoadCounts:
         inserted = key_new_lines(self.store)
@@ -133,6 +139,18 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.store.read(name)
 
+    def derived(self, name: str, build) -> DataFrame:
+        """A table computed from warehouse tables, written on first use and read after.
+
+        Mining jobs read their inputs (baskets, feature rows, splits) from
+        such tables: each is computed once, later jobs do not rebuild it
+        from the fact, and its lineage ends at the written files.
+        """
+        with _LOCK:
+            if not self.store.exists(name):
+                self.store.overwrite(build(), name)
+        return self.store.read(name)
+
     def counts_frame(self, counts: list[LoadCounts]) -> DataFrame:
         rows = [(c.table_name, self.store.read(c.table_name).count(), c.inserted, c.skipped, c.rejected)
                 for c in counts]
@@ -141,7 +159,7 @@ class Warehouse:
 
 
 _LOADED: dict[tuple[str, str], Warehouse] = {}
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 
 
 def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
