@@ -36,14 +36,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     On a cluster this is shared storage, so tables and checkpoints written
-    under it survive the loss of an executor. When the setting is absent
-    (a local session) a fresh folder is made and registered, so later
-    calls in the same session agree.
+    under it survive the loss of an executor; a cluster session without the
+    setting is refused. A local session without it gets a fresh folder,
+    registered so later calls in the same session agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="salesmart-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
