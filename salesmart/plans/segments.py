@@ -92,6 +92,9 @@ def segment(points: DataFrame, features: list[str] = FEATURES, k: int = K, seed:
     vec = VectorAssembler(inputCols=features, outputCol="_v").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, featuresCol="_v").fit(vec)
     centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
+    while len(centres) < k:
+        # Too few distinct starting centres: add the point farthest from its nearest centre.
+        centres.append(_farthest(points.withColumn("cluster", _nearest(centres, features)), centres, features))
     members: list[int] = []
     for _ in range(max_refine):
         assigned = points.withColumn("cluster", _nearest(centres, features))
@@ -99,9 +102,8 @@ def segment(points: DataFrame, features: list[str] = FEATURES, k: int = K, seed:
         empty = [i for i, m in enumerate(means) if m is None]
         if empty:
             # Re-seed an empty cluster with the point farthest from its centre.
-            far = (assigned.withColumn("_d", _distance_to_own(centres, features))
-                   .orderBy(F.col("_d").desc()).select(*features).first())
-            means = [m if m is not None else tuple(far) for m in means]
+            far = _farthest(assigned, centres, features)
+            means = [m if m is not None else far for m in means]
         if _same(means, centres):
             centres = means
             break
@@ -114,6 +116,13 @@ def segment(points: DataFrame, features: list[str] = FEATURES, k: int = K, seed:
     return Segmentation(assignments, [centres[i] for i in order], [members[i] for i in order])
 
 
+def _farthest(assigned: DataFrame, centres: list[tuple[float, ...]], features: list[str]) -> tuple[float, ...]:
+    """The point farthest from its own centre (a top-1, not a sort of all points)."""
+    far = (assigned.withColumn("_d", _distance_to_own(centres, features))
+           .orderBy(F.col("_d").desc(), *[F.col(c) for c in features]).select(*features).first())
+    return tuple(float(v) for v in far)
+
+
 def _same(a: list[tuple[float, ...]], b: list[tuple[float, ...]], rel: float = 1e-12) -> bool:
     return all(abs(x - y) <= rel * max(1.0, abs(x), abs(y)) for p, q in zip(a, b) for x, y in zip(p, q))
 

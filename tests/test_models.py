@@ -172,3 +172,11 @@ def test_numbering_is_dense_for_any_file_layout(spark):
         df.repartition(parts).write.parquet(path)
         keys = sorted(r.sk for r in number_written_rows(spark.read.parquet(path), "sk", start=10).collect())
         assert keys == list(range(11, 1011))
+
+
+def test_kmeans_with_fewer_distinct_points_than_k(spark):
+    pts = [(str(i), float(i % 3), float(10 * (i % 3))) for i in range(30)]
+    df = spark.createDataFrame(pts, "customer_id string, amountoforders double, totalpurchaseamount double")
+    seg = S.segment_customers(df)
+    assert len(seg.centres) == 3 and seg.members == [10, 10, 10]
+    assert seg.centres == [(0.0, 0.0), (1.0, 10.0), (2.0, 20.0)]
