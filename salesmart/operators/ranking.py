@@ -1,4 +1,9 @@
-"""Top-k and first-per-key selections."""
+"""Top-k selections.
+
+Keeping one row per key is done with ``min``/``max`` over a struct (a
+map-side combined aggregate) rather than a window, so a key holding a large
+share of the rows never has to be sorted in one task.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Keep the first row of each key under ``order`` (a total order breaks ties)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n")
-
-
 def top_k(df: DataFrame, order: list[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows under ``order`` with ``rank`` 1..k.
 
