@@ -48,8 +48,9 @@ def target_correlation(features: DataFrame) -> DataFrame:
         x = F.col(c).cast("double")
         aggs += [F.corr(x, y).alias(f"r_{c}"), F.stddev_samp(x).alias(f"s_{c}")]
     one = features.agg(*aggs)
-    guarded = [F.when((F.col("n") >= 2) & (F.col(f"s_{c}") > 0) & (F.col("sy") > 0),
-                      F.col(f"r_{c}")).alias(c) for c in cols]
+    defined = (F.col("n") >= 2) & (F.col("sy") > 0)
+    guarded = [F.when(defined & (F.col(f"s_{c}") > 0),
+                      F.lit(1.0) if c == TARGET else F.col(f"r_{c}")).alias(c) for c in cols]
     stacked = ", ".join(f"'{c}', `{c}`" for c in cols)
     return one.select(*guarded).select(F.expr(f"stack({len(cols)}, {stacked}) AS (feature, correlation)"))
 
