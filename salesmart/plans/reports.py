@@ -135,11 +135,14 @@ def top_products_by_source(lines: DataFrame, product: DataFrame, k: int = TOP_K)
     return top_k(ranked_names(cands, product), report_order(), k).select(*REPORT_COLUMNS)
 
 
-def resort_top_products(top: DataFrame, by: str) -> DataFrame:
+def resort_top_products(top: DataFrame, by: str | None) -> DataFrame:
     """Re-rank a top-k table ascending by ``by`` (nulls last); ties keep their rank.
 
     Sorting happens after the top k are chosen, so the set of names stays.
+    Any ``by`` other than total_quantity or total_value keeps the order.
     """
+    if by not in ("total_quantity", "total_value"):
+        return top.select(*REPORT_COLUMNS)
     w = Window.orderBy(F.col(by).asc_nulls_last(), F.col("rank").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"),
                       "product_name", "total_quantity", "total_value")
