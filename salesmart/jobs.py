@@ -375,3 +375,11 @@ def stream_date_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame
     """Keep the date table current from the fact's order lines read as a stream."""
     wh = loaded_warehouse(spark, source_dir)
     return stream.date_dimension_job(spark, wh.store.path("order_lines"), new_run_dir(spark, "stream-dates"))
+
+
+def monthly_revenue_by_source_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.monthly_revenue_by_source(_star(spark, source_dir)[0])
+
+
+def late_order_headers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return O.late_order_headers(_src(spark, source_dir).aw_order_header)

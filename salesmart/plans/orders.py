@@ -125,3 +125,23 @@ def export_file_report(src: Extracts) -> DataFrame:
     return (counted(src.ac_product, "ac_product", None)
             .unionByName(counted(src.ac_sales_order, "ac_sales_order", "order_date"))
             .unionByName(counted(src.ac_sales_order_item, "ac_sales_order_item", "ship_date")))
+
+
+LATE_AFTER_DAYS = 30
+
+
+def late_order_headers(header: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """AW order headers that reached the extract more than ``days`` after shipping.
+
+    The lag is counted from the ship date, or from the order date when the
+    order has not shipped. Copies of a header appear once. Late headers are
+    why incremental loads skip orders already loaded instead of trusting
+    arrival order.
+    """
+    since = F.coalesce(F.col("ShipDate"), F.col("OrderDate"))
+    lag = F.datediff(F.to_date("ModifiedDate"), F.to_date(since))
+    return (header.select(F.col("SalesOrderID").alias("order_id"), F.col("OrderDate").alias("order_date"),
+                          F.col("ShipDate").alias("shipping_date"), F.col("ModifiedDate").alias("arrived"),
+                          lag.alias("lag_days"))
+            .filter(F.col("lag_days") > days)
+            .distinct())

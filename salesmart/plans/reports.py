@@ -213,3 +213,17 @@ def product_year_stack(lines: DataFrame, product: DataFrame) -> DataFrame:
     return (named.groupBy("product_name", "year")
             .agg(F.sum(F.col("n_lines") * F.col("total_quantity")).cast("bigint").alias("bar_height"),
                  F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity")))
+
+
+def monthly_revenue_by_source(lines: DataFrame) -> DataFrame:
+    """Order lines, units and revenue per company and calendar month.
+
+    Revenue is quantity x line price over lines where both are present;
+    lines of orders without detail count as lines with no units.
+    """
+    revenue = F.col("product_quantity") * F.col("product_listprice")
+    return (lines.filter(F.col("order_date").isNotNull())
+            .groupBy("source", _year().alias("year"), F.month("order_date").cast("int").alias("month"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.coalesce(F.sum("product_quantity"), F.lit(0)).cast("bigint").alias("units"),
+                 F.coalesce(F.sum(revenue), F.lit(0)).cast(_VALUE).alias("revenue")))
