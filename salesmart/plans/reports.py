@@ -72,6 +72,7 @@ def report_order() -> list[Column]:
     return [F.col("total_quantity").desc_nulls_last(), F.col("total_value").desc_nulls_last(),
             F.col("product_name").asc_nulls_last()]
 
+
 REPORT_COLUMNS = ["rank", "product_name", "total_quantity", "total_value"]
 
 
