@@ -35,12 +35,16 @@ class TableStore:
         return bool(marker.getFileSystem(hconf).exists(marker))
 
     def read(self, name: str) -> DataFrame:
-        reader = self.spark.read
+        """Read a table; a declared table yields exactly its declared columns.
+
+        Tables written in folders per batch (``batch=N``) read as one table;
+        the folder column is not part of the result.
+        """
         try:
-            reader = reader.schema(warehouse_schema(name))
+            schema = warehouse_schema(name)
         except KeyError:
-            pass
-        return reader.parquet(self.path(name))
+            return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
 
     def read_or_empty(self, name: str, schema=None) -> DataFrame:
         if self.exists(name):

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.plans.orders import order_lines_aw
 from salesmart.plans.reports import product_line_stats, top_products_from_stats
-from salesmart.plans.warehouse import ORDER_KEY, observed_dates
+from salesmart.plans.warehouse import observed_dates
 from salesmart.schemas import source_schema, warehouse_schema
 from salesmart.sources.store import TableStore
 
@@ -46,17 +46,21 @@ def start_fact_append(headers: DataFrame, details: DataFrame, store: TableStore,
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append AW order lines as their headers arrive; a loaded order is never added again.
 
-    Each micro-batch keeps one copy per SalesOrderID, drops orders already in
-    the fact (anti-join on source and order id against the written table),
-    joins the static detail lines and appends. The written fact is the
-    only state, so late copies of a header, however late, add nothing.
+    The stream keeps every SalesOrderID it has passed in Spark's
+    checkpointed state (``dropDuplicates`` without a watermark, since copies
+    may arrive any time later), so each micro-batch sees only first-time
+    orders and the work per batch grows with the batch, not with the fact.
+    Each batch joins the static detail lines and writes its own folder of
+    the table with overwrite: a batch replayed after a failure rewrites the
+    same rows instead of adding them twice.
     """
+    first_seen = headers.dropDuplicates(["SalesOrderID"])
 
     def batch(rows: DataFrame, batch_id: int) -> None:
-        lines = order_lines_aw(rows.dropDuplicates(["SalesOrderID"]), details)
-        store.insert_absent(lines, table, ORDER_KEY)
+        order_lines_aw(rows, details).write.mode("overwrite").parquet(
+            f"{store.path(table)}/batch={batch_id}")
 
-    return _start(headers, checkpoint, batch, available_now=available_now, name=None)
+    return _start(first_seen, checkpoint, batch, available_now=available_now)
 
 
 def fact_append_job(spark: SparkSession, source_dir: str, root: str,
@@ -68,7 +72,7 @@ def fact_append_job(spark: SparkSession, source_dir: str, root: str,
     details = spark.read.schema(source_schema("aw_order_detail")).parquet(
         f"{source_dir.rstrip('/')}/aw_order_detail.parquet")
     start_fact_append(headers, details, store, "order_lines", f"{root}/_checkpoints/fact_append").awaitTermination()
-    return store.read_or_empty("order_lines")
+    return store.read("order_lines")
 
 
 # Date dimension from arriving fact lines ---------------------------------------
