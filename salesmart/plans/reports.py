@@ -27,6 +27,13 @@ def _year() -> Column:
     return F.year("order_date").cast("int")
 
 
+def ordered_in(year: int) -> Column:
+    """Lines ordered in ``year``, as a range on order_date so Parquet can skip row groups."""
+    start = F.lit(f"{year:04d}-01-01 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{year + 1:04d}-01-01 00:00:00").cast("timestamp_ntz")
+    return (F.col("order_date") >= start) & (F.col("order_date") < end)
+
+
 def product_line_stats(lines: DataFrame, by: list[Column] | None = None) -> DataFrame:
     """One row per (by..., product_sk, product_productid): lines, quantity, price range."""
     by = by or []
@@ -124,7 +131,7 @@ def top_products_every_year(lines: DataFrame, product: DataFrame, k: int = TOP_K
 def top_products_period_totals(lines: DataFrame, product: DataFrame, year: int,
                                k: int = TOP_K) -> DataFrame:
     """The top-k for ``year`` with totals counted over that year's lines only."""
-    in_year = lines.filter(_year() == year)
+    in_year = lines.filter(ordered_in(year))
     stats = product_line_stats(in_year)
     cands = _candidates(stats, ["product_productid"])
     return top_k(ranked_names(cands, product), report_order(), k).select(*REPORT_COLUMNS)
@@ -187,7 +194,7 @@ def top_categories(lines: DataFrame, product: DataFrame, k: int = TOP_K) -> Data
 
 def top_categories_for_year(lines: DataFrame, product: DataFrame, year: int, k: int = TOP_K) -> DataFrame:
     """The category pie within one order year."""
-    return top_categories(lines.filter(_year() == year), product, k)
+    return top_categories(lines.filter(ordered_in(year)), product, k)
 
 
 def top_categories_every_year(lines: DataFrame, product: DataFrame, k: int = TOP_K) -> DataFrame:

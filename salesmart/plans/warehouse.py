@@ -72,8 +72,11 @@ def key_new_lines(store: TableStore) -> int:
     else:
         done, start, batch = None, 0, lines
     inserted = batch.count()
-    keyed = resolve_product_keys(number_written_rows(batch, "order_details_sk", start=start),
-                                 store.read("product")).select(*ORDER_DETAIL_COLUMNS)
+    # Sorting each task's rows by order date (no shuffle) gives every Parquet
+    # row group a narrow date range, so date-range filters skip row groups.
+    keyed = (resolve_product_keys(number_written_rows(batch, "order_details_sk", start=start),
+                                  store.read("product"))
+             .select(*ORDER_DETAIL_COLUMNS).sortWithinPartitions("order_date"))
     if done is None:
         store.overwrite(keyed, "order_details")
     elif inserted:
