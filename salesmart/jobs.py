@@ -129,8 +129,8 @@ def incremental_fact_load_job(spark: SparkSession, source_dir: str) -> DataFrame
     """Load orders before 2022 first, then append the rest twice; the second adds nothing."""
     store = TableStore(spark, new_run_dir(spark, "incremental"))
     lines = O.all_order_lines(_src(spark, source_dir))
-    store.overwrite(lines.filter(F.col("order_date") < F.lit("2022-01-01").cast("timestamp_ntz")),
-                    "order_lines")
+    append_new_orders(store, "order_lines",
+                      lines.filter(F.col("order_date") < F.lit("2022-01-01").cast("timestamp_ntz")))
     append_new_orders(store, "order_lines", lines)
     append_new_orders(store, "order_lines", lines)
     return store.read("order_lines")

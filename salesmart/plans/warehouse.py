@@ -7,15 +7,18 @@ tables as one uninterrupted run:
 1. ``product`` (+ ``product_rejects``): conformed products, one key per
    (source, product id).
 2. ``order_lines`` (+ ``order_rejects``): the three companies' order lines;
-   orders whose (source, order id) is already loaded are skipped.
-3. ``order_details``: order lines not yet keyed, numbered after the largest
-   ``order_details_sk`` and given their product's ``product_sk``.
+   orders whose (source, order id) is already loaded are skipped. Each load
+   writes one part folder (``load=<id>``).
+3. ``order_details``: the parts of ``order_lines`` not yet keyed, numbered
+   after the largest ``order_details_sk`` and given their product's
+   ``product_sk``, written as parts of the same names.
 4. ``date_table``: observed order and ship dates not yet present.
 """
 
 from __future__ import annotations
 
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +37,21 @@ ORDER_KEY = ["source", "order_id"]
 ORDER_DETAIL_COLUMNS = ["order_details_sk", *ORDER_LINE_COLUMNS, "product_sk"]
 
 
-def append_new_orders(store: TableStore, table: str, lines: DataFrame) -> DataFrame:
-    """Append lines of orders whose (source, order id) is not yet in ``table``.
+def new_load_part() -> str:
+    return f"load={uuid.uuid4().hex[:16]}"
+
+
+def append_new_orders(store: TableStore, table: str, lines: DataFrame, part: str | None = None) -> DataFrame:
+    """Write lines of orders whose (source, order id) is not yet in ``table`` as a new part.
 
     Lines of an order that is already loaded are skipped even if they are
-    new; identical lines of a new order are all appended. Returns the
-    appended lines as written.
+    new; identical lines of a new order are all appended. Returns the part
+    as written.
     """
-    return store.insert_absent(lines, table, ORDER_KEY)
+    if store.exists(table):
+        loaded = store.read(table).select(*ORDER_KEY).distinct()
+        lines = lines.join(loaded, ORDER_KEY, "left_anti")
+    return store.write_part(lines, table, part or new_load_part())
 
 
 def resolve_product_keys(lines: DataFrame, product: DataFrame) -> DataFrame:
@@ -57,30 +67,30 @@ def resolve_product_keys(lines: DataFrame, product: DataFrame) -> DataFrame:
 
 
 def key_new_lines(store: TableStore) -> int:
-    """Number the order lines not yet in ``order_details`` and append them.
+    """Key every committed part of ``order_lines`` that ``order_details`` lacks.
 
-    On the first load the written ``order_lines`` files are numbered
-    directly; later loads stage the new lines (an anti-join on source and
-    order id against ``order_details``) and number the staged files.
+    Only the new parts are read. Each is numbered after the largest
+    ``order_details_sk`` so far, given its product keys and written as the
+    same-named part of ``order_details``; a part whose write did not commit
+    is simply keyed again on the next run.
     """
-    lines = store.read("order_lines")
-    if store.exists("order_details"):
-        done = store.read("order_details")
-        start = max_key(done, "order_details_sk")
-        batch = store.stage(lines.join(done.select(*ORDER_KEY).distinct(), ORDER_KEY, "left_anti"),
-                            "order_details")
-    else:
-        done, start, batch = None, 0, lines
-    inserted = batch.count()
-    # Sorting each task's rows by order date (no shuffle) gives every Parquet
-    # row group a narrow date range, so date-range filters skip row groups.
-    keyed = (resolve_product_keys(number_written_rows(batch, "order_details_sk", start=start),
-                                  store.read("product"))
-             .select(*ORDER_DETAIL_COLUMNS).sortWithinPartitions("order_date"))
-    if done is None:
-        store.overwrite(keyed, "order_details")
-    elif inserted:
-        keyed.write.mode("append").parquet(store.path("order_details"))
+    done = set(store.parts("order_details"))
+    todo = [p for p in store.parts("order_lines") if p not in done]
+    if not todo:
+        return 0
+    start = max_key(store.read("order_details"), "order_details_sk") if done else 0
+    product = store.read("product")
+    inserted = 0
+    for part in todo:
+        batch = store.read_part("order_lines", part)
+        rows = batch.count()
+        # Sorting each task's rows by order date (no shuffle) gives every Parquet
+        # row group a narrow date range, so date-range filters skip row groups.
+        keyed = (resolve_product_keys(number_written_rows(batch, "order_details_sk", start=start), product)
+                 .select(*ORDER_DETAIL_COLUMNS).sortWithinPartitions("order_date"))
+        store.write_part(keyed, "order_details", part)
+        start += rows
+        inserted += rows
     return inserted
 
 

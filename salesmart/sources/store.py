@@ -27,24 +27,64 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
-        """True when the table has a committed write."""
+    def _fs(self):
         jvm = self.spark.sparkContext._jvm
         hconf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        marker = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/_SUCCESS")
+        return jvm.org.apache.hadoop.fs.Path, hconf
+
+    def _committed(self, folder: str) -> bool:
+        path_cls, hconf = self._fs()
+        marker = path_cls(f"{folder}/_SUCCESS")
         return bool(marker.getFileSystem(hconf).exists(marker))
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table; a declared table yields exactly its declared columns.
+    def parts(self, name: str) -> list[str]:
+        """Committed part folders (``key=value``) of a table written part by part, sorted."""
+        path_cls, hconf = self._fs()
+        root = path_cls(self.path(name))
+        fs = root.getFileSystem(hconf)
+        if not fs.exists(root):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+        return sorted(n for n in names if "=" in n and self._committed(f"{self.path(name)}/{n}"))
 
-        Tables written in folders per batch (``batch=N``) read as one table;
-        the folder column is not part of the result.
-        """
+    def exists(self, name: str) -> bool:
+        """True when the table has a committed write (whole, or at least one part)."""
+        return self._committed(self.path(name)) or bool(self.parts(name))
+
+    def _declared(self, reader, name: str):
         try:
             schema = warehouse_schema(name)
         except KeyError:
-            return self.spark.read.parquet(self.path(name))
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
+            return reader, None
+        return reader.schema(schema), schema.fieldNames()
+
+    def read(self, name: str) -> DataFrame:
+        """Read a table; a declared table yields exactly its declared columns.
+
+        A table written part by part reads only its committed parts, so the
+        files of a part whose write did not finish are never seen; the part
+        folder's name is not a column of the result.
+        """
+        reader, columns = self._declared(self.spark.read, name)
+        if self._committed(self.path(name)):
+            return reader.parquet(self.path(name))
+        paths = [f"{self.path(name)}/{p}" for p in self.parts(name)]
+        df = reader.option("basePath", self.path(name)).parquet(*paths)
+        return df.select(*columns) if columns else df
+
+    def read_part(self, name: str, part: str) -> DataFrame:
+        """One part as a plain file scan (file path and row position stay available)."""
+        reader, _ = self._declared(self.spark.read, name)
+        return reader.parquet(f"{self.path(name)}/{part}")
+
+    def write_part(self, df: DataFrame, name: str, part: str) -> DataFrame:
+        """Write (or rewrite) one part folder of a table; return the part as written.
+
+        Rewriting a part replaces it whole, so repeating a write after a
+        failure never duplicates rows.
+        """
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/{part}")
+        return self.read_part(name, part)
 
     def read_or_empty(self, name: str, schema=None) -> DataFrame:
         if self.exists(name):
