@@ -114,9 +114,10 @@ def load_dim_date(store: TableStore, lines: DataFrame) -> int:
 class Warehouse:
     """A warehouse (set of written tables) loaded from one extract folder."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str, formats: dict | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, root: str, formats: dict | None = None,
+                 tables: dict[str, DataFrame] | None = None):
         self.spark = spark
-        self.src = Extracts(spark, source_dir, formats or {})
+        self.src = Extracts(spark, source_dir, formats or {}, tables or {})
         self.store = TableStore(spark, root)
 
     def load_products(self) -> LoadCounts:

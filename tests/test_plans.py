@@ -64,3 +64,34 @@ def test_resumed_load_equals_an_uninterrupted_one(spark):
         if key:
             n = a.count()
             assert sorted(r[0] for r in b.select(key).collect()) == list(range(1, n + 1))
+
+
+def test_second_load_keys_only_new_orders(spark):
+    from pyspark.sql import functions as F
+
+    from salesmart.sources.extracts import read_source
+
+    source = data_dir("odd")
+    root = new_run_dir(spark, "test-incremental")
+    cutoff = F.lit("2022-01-01").cast("timestamp_ntz")
+    early = {
+        "aw_order_header": read_source(spark, source, "aw_order_header").filter(F.col("OrderDate") < cutoff),
+        "nw_orders": read_source(spark, source, "nw_orders").filter(F.col("OrderDate") < cutoff),
+    }
+    first = Warehouse(spark, source, root, tables=early)
+    first.load()
+    first_keys = {(r.source, r.order_id, r.order_details_sk) for r in first.table("order_details").collect()}
+    second = Warehouse(spark, source, root)
+    counts = {c.table_name: c for c in second.load()}
+    assert counts["order_lines"].inserted == counts["order_details"].inserted > 0
+    details = second.table("order_details").collect()
+    keys = sorted(r.order_details_sk for r in details)
+    assert keys == list(range(1, len(details) + 1))
+    # Lines keyed by the first load keep their keys.
+    assert first_keys <= {(r.source, r.order_id, r.order_details_sk) for r in details}
+    whole = Warehouse(spark, source, new_run_dir(spark, "test-incremental-whole"))
+    whole.load()
+    cols = [c for c in details[0].asDict() if c != "order_details_sk"]
+    assert normalised(second.table("order_details").select(*cols).collect()) == \
+        normalised(whole.table("order_details").select(*cols).collect())
+    assert len(second.store.parts("order_lines")) == 2
