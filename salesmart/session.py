@@ -14,9 +14,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Coalesce shuffle partitions to a target size rather than to the core
-    # count, so partitions stay a predictable size as data grows.
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    # Target size of a shuffle partition after adaptive coalescing.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     # Streaming state (seen order ids, product statistics) lives in RocksDB
     # on local disk with checkpointed changelogs, not on the JVM heap.
