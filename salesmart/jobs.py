@@ -383,3 +383,7 @@ def monthly_revenue_by_source_job(spark: SparkSession, source_dir: str) -> DataF
 
 def late_order_headers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return O.late_order_headers(_src(spark, source_dir).aw_order_header)
+
+
+def price_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.price_changes(_star(spark, source_dir)[0])

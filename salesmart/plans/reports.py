@@ -235,3 +235,20 @@ def monthly_revenue_by_source(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.coalesce(F.sum("product_quantity"), F.lit(0)).cast("bigint").alias("units"),
                  F.coalesce(F.sum(revenue), F.lit(0)).cast(_VALUE).alias("revenue")))
+
+
+def price_changes(lines: DataFrame) -> DataFrame:
+    """Products sold at more than one line price within a year, with the price range.
+
+    The top-ten value multiplies a product's total by one line's price; this
+    report shows where that choice matters. One aggregate per (source,
+    product id, year), combined map-side.
+    """
+    priced = lines.filter(F.col("product_productid").isNotNull() & F.col("product_listprice").isNotNull()
+                          & F.col("order_date").isNotNull())
+    return (priced.groupBy("source", "product_productid", _year().alias("year"))
+            .agg(F.count_distinct("product_listprice").alias("prices"),
+                 F.min("product_listprice").alias("price_min"),
+                 F.max("product_listprice").alias("price_max"),
+                 F.count(F.lit(1)).alias("lines"))
+            .filter(F.col("prices") > 1))
