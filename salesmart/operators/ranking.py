@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import bounded
+from salesmart.session import checkpoint_root
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows under ``order`` with ``rank`` 1..k.
@@ -33,3 +36,30 @@ def top_k_per_group(df: DataFrame, groups: list[str], order: list[Column], k: in
     return (df.withColumn(rank, F.row_number().over(w).cast("int"))
             .filter(F.col(rank) <= k)
             .select(*groups, rank, *[c for c in df.columns if c not in groups]))
+
+
+def rank_in_order(df: DataFrame, order: list[Column], rank: str = "rank") -> DataFrame:
+    """All rows of ``df`` with ``rank`` 1..N under ``order``, without a one-task window.
+
+    ``order`` must be total (no ties), so the ranks do not depend on how rows
+    are split. The range-partitioned sort is checkpointed to the shared
+    checkpoint folder: each partition then holds a fixed, contiguous run of
+    the order. A row's rank is the number of rows in the partitions before
+    its own (one small row per partition, broadcast) plus its position in
+    its partition.
+    """
+    checkpoint_root(df.sparkSession)
+    columns = df.columns
+    fixed = df.orderBy(*order).checkpoint(eager=True)
+    tagged = fixed.select("*", F.monotonically_increasing_id().alias("_id"))
+    # The id is the partition index in the upper bits and the position below.
+    part = F.shiftright(F.col("_id"), 33)
+    per_part = tagged.groupBy(part.alias("_part")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_id").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        "_part", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    offsets = bounded(offsets, rows=fixed.rdd.getNumPartitions())
+    return (tagged.join(offsets, part == F.col("_part"))
+            .select((F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int").alias(rank),
+                    *columns))

@@ -12,10 +12,11 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import bounded
+from salesmart.operators.ranking import rank_in_order
 
 MIN_SUPPORT = 0.02
 MIN_LIFT = 1.0
@@ -94,4 +95,4 @@ def association_rules(itemsets: DataFrame, baskets_total: int, min_lift: float =
         F.when(divisor == 0, F.lit(0.0)).otherwise(lev / divisor).cast("double").alias("zhangs_metric")))
     order = [F.col("confidence").desc(), F.col("lift").desc(),
              F.array_join("antecedents", "\u0001").asc(), F.array_join("consequents", "\u0001").asc()]
-    return out.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *out.columns)
+    return rank_in_order(out, order)
