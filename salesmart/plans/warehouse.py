@@ -20,7 +20,7 @@ from __future__ import annotations
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_parts
@@ -41,16 +41,23 @@ def new_load_part() -> str:
     return f"load={uuid.uuid4().hex[:16]}"
 
 
-def append_new_orders(store: TableStore, table: str, lines: DataFrame, part: str | None = None) -> DataFrame:
+def append_new_orders(store: TableStore, table: str, lines: DataFrame, part: str | None = None,
+                      observation: Observation | None = None) -> DataFrame:
     """Write lines of orders whose (source, order id) is not yet in ``table`` as a new part.
 
     Lines of an order that is already loaded are skipped even if they are
     new; identical lines of a new order are all appended. Returns the part
-    as written.
+    as written. With ``observation``, the number of skipped lines is
+    gathered as ``skipped`` during the same write, without another pass.
     """
     if store.exists(table):
-        loaded = store.read(table).select(*ORDER_KEY).distinct()
-        lines = lines.join(loaded, ORDER_KEY, "left_anti")
+        loaded = store.read(table).select(*ORDER_KEY).distinct().withColumn("_seen", F.lit(True))
+        lines = lines.join(loaded, ORDER_KEY, "left")
+        if observation is not None:
+            lines = lines.observe(observation, F.count_if(F.col("_seen").isNotNull()).alias("skipped"))
+        lines = lines.filter(F.col("_seen").isNull()).drop("_seen")
+    elif observation is not None:
+        lines = lines.observe(observation, F.lit(0).cast("bigint").alias("skipped"))
     return store.write_part(lines, table, part or new_load_part())
 
 
@@ -126,13 +133,14 @@ class Warehouse:
     def load_order_lines(self) -> LoadCounts:
         """Append lines of orders not yet loaded; refused AC lines go to ``order_rejects``.
 
-        Counts come from the written files; the sources are not read again
-        to count skipped lines (reported as 0).
+        Inserted lines are counted from the written part; skipped lines (of
+        orders loaded before) are counted while the part is written.
         """
         rejected = self.store.insert_absent(all_refused_lines(self.src), "order_rejects",
                                             ["order_id", "line_id", "product_productid", "reason"])
-        appended = append_new_orders(self.store, "order_lines", all_order_lines(self.src))
-        return LoadCounts("order_lines", appended.count(), 0, rejected.count())
+        seen = Observation("order_lines")
+        appended = append_new_orders(self.store, "order_lines", all_order_lines(self.src), observation=seen)
+        return LoadCounts("order_lines", appended.count(), int(seen.get["skipped"]), rejected.count())
 
     def load_order_details(self) -> LoadCounts:
         inserted = key_new_lines(self.store)

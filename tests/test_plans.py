@@ -79,11 +79,15 @@ def test_second_load_keys_only_new_orders(spark):
         "nw_orders": read_source(spark, source, "nw_orders").filter(F.col("OrderDate") < cutoff),
     }
     first = Warehouse(spark, source, root, tables=early)
-    first.load()
+    first_counts = {c.table_name: c for c in first.load()}
+    assert first_counts["order_lines"].skipped == 0
+    first_lines = first.table("order_lines").count()
     first_keys = {(r.source, r.order_id, r.order_details_sk) for r in first.table("order_details").collect()}
     second = Warehouse(spark, source, root)
     counts = {c.table_name: c for c in second.load()}
     assert counts["order_lines"].inserted == counts["order_details"].inserted > 0
+    # Every line of an order loaded the first time is skipped, and only those.
+    assert counts["order_lines"].skipped == first_lines
     details = second.table("order_details").collect()
     keys = sorted(r.order_details_sk for r in details)
     assert keys == list(range(1, len(details) + 1))
@@ -95,3 +99,6 @@ def test_second_load_keys_only_new_orders(spark):
     assert normalised(second.table("order_details").select(*cols).collect()) == \
         normalised(whole.table("order_details").select(*cols).collect())
     assert len(second.store.parts("order_lines")) == 2
+    again = {c.table_name: c for c in Warehouse(spark, source, root).load()}
+    assert again["order_lines"].inserted == 0
+    assert again["order_lines"].skipped == second.table("order_lines").count()
