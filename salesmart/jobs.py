@@ -309,12 +309,17 @@ def category_cardinality_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def season_category_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classifier rows; refused lines are written to ``classifier_rejects`` beside the warehouse."""
-    wh = loaded_warehouse(spark, source_dir)
-    wh.derived("classifier_rejects",
-               lambda: C.refused_classifier_lines(season_category_lines_job(spark, source_dir)))
+    classifier_rejects_job(spark, source_dir)
     return C.season_category_features(season_category_lines_job(spark, source_dir))
 
 
+def classifier_rejects_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines the season classifier refuses (unknown category text or no quantity), with the reason."""
+    wh = loaded_warehouse(spark, source_dir)
+    return wh.derived("classifier_rejects",
+                      lambda: C.refused_classifier_lines(season_category_lines_job(spark, source_dir)))
+
+
 def season_category_split_job(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = loaded_warehouse(spark, source_dir)
     return wh.derived("season_category_split",

@@ -29,3 +29,28 @@ def test_rank_in_order_keeps_every_row_and_handles_empty_input(spark):
     assert sorted((r["rank"], r["id"]) for r in ranked.collect()) == [(n + 1, 99 - n) for n in range(100)]
     empty = rank_in_order(df.filter("id < 0"), [F.col("id")])
     assert empty.count() == 0
+
+
+def test_classifier_lines_are_either_features_or_rejects(spark):
+    import datetime as dt
+
+    from salesmart.plans import seasons as C
+
+    # Classifier input rows made up for the test: known, renamed, unknown,
+    # case-variant and null categories, and a null quantity.
+    rows = [
+        (1, "AW", dt.datetime(2023, 1, 5), 3, "AW", "Bikes"),
+        (2, "AW", dt.datetime(2023, 4, 5), 2, "AW", "Clothing"),
+        (3, "NW", dt.datetime(2023, 7, 5), None, "NW", "Seafood"),
+        (4, "NW", dt.datetime(2023, 10, 5), 1, "NW", "Seasonal Specials"),
+        (5, "AC", None, 4, "AC", "bikes"),
+        (6, "AC", dt.datetime(2023, 12, 5), 5, "AC", None),
+        (7, "AC", None, None, "AC", "Nope"),
+    ]
+    lines = spark.createDataFrame(rows, "order_id bigint, source string, order_date timestamp_ntz, "
+                                        "product_quantity bigint, product_source string, product_category string")
+    feats = {(r.order_id, r.season, r.category_code, r.weight) for r in C.season_category_features(lines).collect()}
+    assert feats == {(1, 1, 11, 3), (2, 2, 1, 2)}
+    rejects = {(r.order_id, r.product_category, r.reason) for r in C.refused_classifier_lines(lines).collect()}
+    assert rejects == {(3, "Seafood", "missing_quantity"), (4, "Seasonal Specials", "unknown_category"),
+                       (5, "bikes", "unknown_category"), (7, "Nope", "unknown_category")}
