@@ -51,11 +51,13 @@ def append_new_orders(store: TableStore, table: str, lines: DataFrame, part: str
     gathered as ``skipped`` during the same write, without another pass.
     """
     if store.exists(table):
-        loaded = store.read(table).select(*ORDER_KEY).distinct().withColumn("_seen", F.lit(True))
-        lines = lines.join(loaded, ORDER_KEY, "left")
-        if observation is not None:
-            lines = lines.observe(observation, F.count_if(F.col("_seen").isNotNull()).alias("skipped"))
-        lines = lines.filter(F.col("_seen").isNull()).drop("_seen")
+        loaded = store.read(table).select(*ORDER_KEY).distinct()
+        if observation is None:
+            lines = lines.join(loaded, ORDER_KEY, "left_anti")
+        else:
+            flagged = lines.join(loaded.withColumn("_seen", F.lit(True)), ORDER_KEY, "left")
+            lines = (flagged.observe(observation, F.count_if(F.col("_seen").isNotNull()).alias("skipped"))
+                     .filter(F.col("_seen").isNull()).drop("_seen"))
     elif observation is not None:
         lines = lines.observe(observation, F.lit(0).cast("bigint").alias("skipped"))
     return store.write_part(lines, table, part or new_load_part())
