@@ -307,17 +307,27 @@ def category_cardinality_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.category_cardinality(season_category_lines_job(spark, source_dir))
 
 
+def _classified_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classifier lines with features or refusal reason, written once from one pass over the fact.
+
+    Sorting each task's rows by reason puts used and refused lines in
+    separate row groups, so the feature and reject reads skip the other kind.
+    """
+    wh = loaded_warehouse(spark, source_dir)
+    return wh.derived("classified_lines", lambda: C.classified_lines(
+        season_category_lines_job(spark, source_dir)).sortWithinPartitions("reason"))
+
+
 def season_category_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classifier rows; refused lines are written to ``classifier_rejects`` beside the warehouse."""
     classifier_rejects_job(spark, source_dir)
-    return C.season_category_features(season_category_lines_job(spark, source_dir))
+    return C.features_of(_classified_lines(spark, source_dir))
 
 
 def classifier_rejects_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines the season classifier refuses (unknown category text or no quantity), with the reason."""
     wh = loaded_warehouse(spark, source_dir)
-    return wh.derived("classifier_rejects",
-                      lambda: C.refused_classifier_lines(season_category_lines_job(spark, source_dir)))
+    return wh.derived("classifier_rejects", lambda: C.rejects_of(_classified_lines(spark, source_dir)))
 
 
 def season_category_split_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -53,22 +53,39 @@ def _coded(class_lines: DataFrame) -> DataFrame:
             .withColumn("category_code", category_code(clean_category("product_category"))))
 
 
+def classified_lines(class_lines: DataFrame) -> DataFrame:
+    """Each line with a category text, once: its features, or why the classifier refuses it.
+
+    ``reason`` is null for the lines the classifier uses, else
+    ``unknown_category`` or ``missing_quantity``. Written once, this table
+    gives both the features and the rejects from a single pass over the fact.
+    """
+    reason = (F.when(F.col("category_code").isNull(), F.lit("unknown_category"))
+              .when(F.col("product_quantity").isNull(), F.lit("missing_quantity")))
+    return _coded(class_lines).select(
+        "order_id", "source", "product_source", "product_category",
+        month_to_season(F.month("order_date")).cast("int").alias("season"),
+        "category_code", F.col("product_quantity").cast("bigint").alias("weight"), reason.alias("reason"))
+
+
+def features_of(classified: DataFrame) -> DataFrame:
+    return (classified.filter(F.col("reason").isNull())
+            .select("order_id", "source", "product_source", "season", "category_code", "weight"))
+
+
+def rejects_of(classified: DataFrame) -> DataFrame:
+    return (classified.filter(F.col("reason").isNotNull())
+            .select("order_id", "source", "product_source", "product_category", "reason"))
+
+
 def season_category_features(class_lines: DataFrame) -> DataFrame:
     """Season, category code and weight per line; unknown labels and null weights are left out."""
-    coded = _coded(class_lines)
-    return (coded.filter(F.col("category_code").isNotNull() & F.col("product_quantity").isNotNull())
-            .select("order_id", "source", "product_source",
-                    month_to_season(F.month("order_date")).cast("int").alias("season"),
-                    "category_code", F.col("product_quantity").cast("bigint").alias("weight")))
+    return features_of(classified_lines(class_lines))
 
 
 def refused_classifier_lines(class_lines: DataFrame) -> DataFrame:
     """Lines the classifier refuses, with the category text and the reason."""
-    coded = _coded(class_lines)
-    return (coded.filter(F.col("category_code").isNull() | F.col("product_quantity").isNull())
-            .select("order_id", "source", "product_source", "product_category",
-                    F.when(F.col("category_code").isNull(), F.lit("unknown_category"))
-                    .otherwise(F.lit("missing_quantity")).alias("reason")))
+    return rejects_of(classified_lines(class_lines))
 
 
 def season_category_split(features: DataFrame, seed: int = SPLIT_SEED,
