@@ -25,13 +25,18 @@ def _byte_codes(fold_case: bool) -> np.ndarray:
     return codes
 
 
-@cache
-def _is_space() -> np.ndarray:
+def _byte_set(values: list[int]) -> np.ndarray:
     table = np.zeros(256, bool)
-    table[[0x20, *range(0x09, 0x0E)]] = True
+    table[values] = True
     return table
 
 
+#: What separates words: ASCII white space.
+WHITE_SPACE = _byte_set([0x20, *range(0x09, 0x0E)])
+#: What separates bare words: every ASCII character that is no letter.
+NO_LETTER = _byte_set([b for b in range(128) if not chr(b).isalpha()])
+
+
 _BASE = 0x9E3779B97F4A7C15
 _powers: list[np.ndarray] = []
 
@@ -67,9 +72,9 @@ class Block:
         np.cumsum(_byte_codes(fold_case)[self.data] * powers(len(self.data))[0], out=sums[1:])
         return sums
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def words(self, between: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of every word, and for each text the index of its first word (one more at the end)."""
-        word = ~_is_space()[self.data]
+        word = ~between[self.data]
         if not len(word):
             none = np.zeros(0, np.int64)
             return none, none, np.zeros(len(self.offsets), np.int64)
