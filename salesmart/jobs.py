@@ -205,7 +205,8 @@ def sales_years_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_year_stack_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.product_year_stack(*_star(spark, source_dir))
+    stack = R.product_year_stack(*_star(spark, source_dir))
+    return stack.withColumn("bar_height", stack["bar_height"].cast("bigint"))
 
 
 # Mining --------------------------------------------------------------------

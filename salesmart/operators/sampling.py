@@ -21,5 +21,13 @@ def hash_fraction(seed: int, parts: list[Column]) -> Column:
 
 def flag_test_rows(df: DataFrame, key: list[str], seed: int, test_fraction: float,
                    flag: str = "is_test") -> DataFrame:
-    """Add ``flag``: true for about ``test_fraction`` of rows, chosen by key hash."""
-    return df.withColumn(flag, hash_fraction(seed, [F.col(c) for c in key]) < F.lit(test_fraction))
+    """Add ``flag``: true for about ``test_fraction`` of rows, chosen by key hash.
+
+    Where all rows of a small table would fall on one side, those with the
+    hash nearest to the other side move over, so that neither is empty.
+    """
+    fraction = hash_fraction(seed, [F.col(c) for c in key])
+    lowest, highest = df.agg(F.min(fraction), F.max(fraction)).first()
+    if lowest is None or lowest < test_fraction <= highest:
+        return df.withColumn(flag, fraction < F.lit(test_fraction))
+    return df.withColumn(flag, fraction < F.lit(highest) if highest < test_fraction else fraction <= F.lit(lowest))

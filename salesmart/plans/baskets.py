@@ -76,10 +76,13 @@ def association_rules(itemsets: DataFrame, baskets_total: int, min_lift: float =
     lookup_a = lookup.select(F.col("items").alias("antecedents"), F.col("baskets").alias("n_a"))
     lookup_c = lookup.select(F.col("items").alias("consequents"), F.col("baskets").alias("n_c"))
     rules = split.join(lookup_a, "antecedents").join(lookup_c, "consequents")
+    # Products of two counts outgrow a bigint from some billions of baskets on.
+    wide = {c: F.col(c).cast("decimal(18,0)") for c in ("n_s", "n_a", "n_c")}
+    together, apart = wide["n_s"] * n.cast("decimal(18,0)"), wide["n_a"] * wide["n_c"]
     if min_lift == 1.0:
-        keep = F.col("n_s") * n >= F.col("n_a") * F.col("n_c")
+        keep = together >= apart
     else:
-        keep = (F.col("n_s") * n).cast("double") >= F.lit(min_lift) * (F.col("n_a") * F.col("n_c")).cast("double")
+        keep = together.cast("double") >= F.lit(min_lift) * apart.cast("double")
     s = F.col("n_s") / n
     sa = F.col("n_a") / n
     sc = F.col("n_c") / n

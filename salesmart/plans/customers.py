@@ -93,9 +93,19 @@ def one_customer_per_key(customers: DataFrame) -> DataFrame:
             .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in attrs]))
 
 
+def refused_customers(customers: DataFrame) -> DataFrame:
+    """Customers without an id, with the reason; all others are accepted."""
+    return (customers.filter(F.col("customer_id").isNull())
+            .select(F.col("customer_source").alias("source"), F.col("customer_company_name").alias("company_name"),
+                    F.lit("missing_customer_id").alias("reason")))
+
 
 def load_dim_customer(store: TableStore, customers: DataFrame) -> tuple[int, int]:
-    """Load the customer dimension with one ``customer_sk`` per (source, customer id)."""
+    """Load the customer dimension with one ``customer_sk`` per (source, customer id).
+
+    Customers that can't be keyed go to ``customer_rejects``.
+    """
+    store.insert_absent(refused_customers(customers), "customer_rejects", ["source", "company_name", "reason"])
     return load_keyed_dimension(store, "customer", one_customer_per_key(customers),
                                 ["customer_source", "customer_id"], "customer_sk",
                                 ["customer_sk", *CUSTOMER_COLUMNS])

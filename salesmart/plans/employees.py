@@ -77,10 +77,13 @@ def conformed_employees(src: StaffSources) -> DataFrame:
 
 
 def refused_employees(staff: DataFrame) -> DataFrame:
-    return (staff.filter(F.col("employee_hiredate").isNull() | F.col("employee_birthdate").isNull())
+    """Staff that the dimension can't hold, with the reason; all others are accepted."""
+    return (staff.filter(F.col("employee_hiredate").isNull() | F.col("employee_birthdate").isNull()
+                         | F.col("employee_employeeid").isNull())
             .select(F.col("employee_source").alias("source"), F.col("employee_employeeid").alias("employeeid"),
                     F.when(F.col("employee_hiredate").isNull(), F.lit("missing_hire_date"))
-                    .otherwise(F.lit("missing_birth_date")).alias("reason")))
+                    .when(F.col("employee_birthdate").isNull(), F.lit("missing_birth_date"))
+                    .otherwise(F.lit("missing_employee_id")).alias("reason")))
 
 
 def accepted_employees(staff: DataFrame) -> DataFrame:

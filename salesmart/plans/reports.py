@@ -213,13 +213,14 @@ def product_year_stack(lines: DataFrame, product: DataFrame) -> DataFrame:
     """Stacked bar height per (name, year) as drawn, beside the true quantity sold.
 
     The drawn height adds the product id's all-time total once per line, so
-    it is lines x total per (key, id), summed per name and year.
+    it is lines x total per (key, id), summed per name and year. The height
+    is a decimal, since it grows with the square of the sales.
     """
     stats = _candidates(product_line_stats(lines, [_year().alias("year")]), ["product_productid"])
     named = (stats.join(_names(product), "product_sk", "inner")
              .filter(F.col("product_name").isNotNull()))
     return (named.groupBy("product_name", "year")
-            .agg(F.sum(F.col("n_lines") * F.col("total_quantity")).cast("bigint").alias("bar_height"),
+            .agg(F.sum(F.col("n_lines").cast("decimal(18,0)") * F.col("total_quantity").cast("decimal(18,0)")).alias("bar_height"),
                  F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity")))
 
 

@@ -83,20 +83,24 @@ def _means(points: DataFrame, features: list[str], k: int) -> tuple[list, list]:
 
 
 def segment(points: DataFrame, features: list[str] = FEATURES, k: int = K, seed: int = SEED,
-            max_refine: int = 100) -> Segmentation:
-    """k-means partition of ``points`` (one row per entity, double features)."""
+            passes: int = 100) -> Segmentation:
+    """k-means partition of ``points`` (one row per entity, double features).
+
+    ``passes`` limits the first fit only. After it, centres are refined until
+    they stay where they are, so that no entity is nearer to another centre.
+    """
     points = points.select(*[c for c in points.columns if c not in features],
                            *[F.col(c).cast("double").alias(c) for c in features]).persist()
     distinct_points = points.select(*features).distinct().limit(k).count()
     k = max(1, min(k, distinct_points))
     vec = VectorAssembler(inputCols=features, outputCol="_v").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, featuresCol="_v").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=passes, tol=1e-6, featuresCol="_v").fit(vec)
     centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
     while len(centres) < k:
         # Too few distinct starting centres: add the point farthest from its nearest centre.
         centres.append(_farthest(points.withColumn("cluster", _nearest(centres, features)), centres, features))
     members: list[int] = []
-    for _ in range(max_refine):
+    while True:
         assigned = points.withColumn("cluster", _nearest(centres, features))
         means, members = _means(assigned, features, len(centres))
         empty = [i for i, m in enumerate(means) if m is None]
@@ -113,6 +117,7 @@ def segment(points: DataFrame, features: list[str] = FEATURES, k: int = K, seed:
     mapping = F.create_map(*[x for old, new in relabel.items() for x in (F.lit(old), F.lit(new))])
     assignments = (points.withColumn("cluster", _nearest(centres, features))
                    .withColumn("cluster", F.element_at(mapping, F.col("cluster")).cast("int")))
+    points.unpersist()
     return Segmentation(assignments, [centres[i] for i in order], [members[i] for i in order])
 
 

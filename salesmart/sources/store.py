@@ -105,7 +105,7 @@ class TableStore:
         """Append the rows whose key is not yet in the table; return them as written.
 
         The first write into an absent table writes every row. Later writes
-        anti-join on ``keys`` against the committed table (the existing row
+        anti-join on ``keys`` (null equals null) against the committed table (the existing row
         wins), stage the rest as a batch and append the batch. The returned
         DataFrame is a scan of the files just written, so later steps (such
         as numbering) see exactly the inserted rows.
@@ -113,7 +113,8 @@ class TableStore:
         if not self.exists(name):
             return self.overwrite(rows, name)
         existing = self.read(name).select(*keys).distinct()
-        batch = self.stage(rows.join(existing, on=keys, how="left_anti"), name)
+        same = [rows[k].eqNullSafe(existing[k]) for k in keys]
+        batch = self.stage(rows.join(existing, on=same, how="left_anti"), name)
         if batch.count():
             batch.write.mode("append").parquet(self.path(name))
         return batch

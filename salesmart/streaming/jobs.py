@@ -10,8 +10,10 @@ complete snapshot, so nothing is lost or counted twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesmart.operators.joins import bounded
 from salesmart.plans.orders import order_lines_aw
 from salesmart.plans.reports import product_line_stats, top_products_from_stats
 from salesmart.plans.warehouse import observed_dates
@@ -57,21 +59,35 @@ def start_fact_append(headers: DataFrame, details: DataFrame, store: TableStore,
     first_seen = headers.dropDuplicates(["SalesOrderID"])
 
     def batch(rows: DataFrame, batch_id: int) -> None:
-        order_lines_aw(rows, details).write.mode("overwrite").parquet(
+        rows = rows.persist()
+        # Only the lines of this batch's orders go into the join, not the whole detail table.
+        arrived = details.join(bounded(rows.select("SalesOrderID")), "SalesOrderID", "left_semi").select(*details.columns)
+        order_lines_aw(rows, arrived).write.mode("overwrite").parquet(
             f"{store.path(table)}/batch={batch_id}")
+        rows.unpersist()
 
     return _start(first_seen, checkpoint, batch, available_now=available_now)
 
 
 def fact_append_job(spark: SparkSession, source_dir: str, root: str,
                     files_per_batch: int | None = None) -> DataFrame:
-    """Stream the AW header extract into an order fact under ``root``; return the fact."""
+    """Stream the AW header extract into an order fact under ``root``; return the fact.
+
+    The headers arrive in two deliveries, in the order in which they were
+    modified. The stream stops after the first, and a new run continues from
+    its checkpoint with the second.
+    """
     store = TableStore(spark, root)
-    headers = read_landing(spark, source_dir, source_schema("aw_order_header"), files_per_batch,
-                           "aw_order_header*.parquet")
+    schema, landing = source_schema("aw_order_header"), f"{root}/_landing"
+    extract = spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/aw_order_header.parquet")
+    middle = F.lit(extract.agg(F.percentile_approx("ModifiedDate", 0.5)).first()[0])
+    late = F.coalesce(F.col("ModifiedDate") > middle, F.lit(True))
     details = spark.read.schema(source_schema("aw_order_detail")).parquet(
         f"{source_dir.rstrip('/')}/aw_order_detail.parquet")
-    start_fact_append(headers, details, store, "order_lines", f"{root}/_checkpoints/fact_append").awaitTermination()
+    for delivery in (extract.filter(~late), extract.filter(late)):
+        delivery.orderBy("ModifiedDate").write.mode("append").parquet(landing)
+        headers = read_landing(spark, landing, schema, files_per_batch)
+        start_fact_append(headers, details, store, "order_lines", f"{root}/_checkpoints/fact_append").awaitTermination()
     return store.read("order_lines")
 
 
