@@ -48,7 +48,7 @@ class Tokens:
         for n in BEGINNINGS:
             hashes.append(mix((sums[np.minimum(at + n, self.ends)] - sums[at]) * inverse[at] + np.uint64(n)))
             hashes[-1][size < n] = hashes[0][size < n]
-        self.features = np.stack(hashes, axis=1)
+        self.features = np.stack(hashes, axis=1) & ~np.uint64(1)  # training keeps a label in the lowest bit
         lines = np.flatnonzero(block.data == 10)
         text = np.repeat(np.arange(len(block)), np.diff(self.first))
         line = np.searchsorted(lines, self.starts) + text
@@ -146,25 +146,39 @@ class Field:
         return 1 / (1 + np.exp(-np.clip(self.base + self.slope * np.log1p(totals), -30, 30)))
 
 
-def _toxic_features(features: np.ndarray, docs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Features whose documents are toxic too often for chance, and mostly toxic at that."""
-    if not 0 < labels[docs].mean() < 1:
+def _toxic_features(features: np.ndarray, first: np.ndarray, labels: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """Features whose documents are toxic too often for chance, and mostly toxic at that.
+
+    Document i has the tokens from ``first[i]`` on. Each distinct feature of a
+    document is one number with the label in its lowest bit, so a sort in
+    place is all that counting takes.
+    """
+    rate = labels[evidence].mean() if evidence.any() else 0
+    if not 0 < rate < 1:
         return np.zeros(0, np.uint64)
-    pairs = _distinct_pairs(docs, features)
-    names, at = np.unique(pairs[:, 1], return_inverse=True)
-    n, bad = np.bincount(at), np.bincount(at, labels[pairs[:, 0].astype(np.int64)])
-    share, rate = bad / np.maximum(n, 1), labels[np.unique(docs)].mean()
+    pairs, n = np.empty(features.size, np.uint64), 0
+    for i in np.flatnonzero(evidence):
+        own = np.unique(features[first[i]:first[i + 1]])
+        pairs[n:n + len(own)] = own | np.uint64(labels[i])
+        n += len(own)
+    pairs = pairs[:n]
+    pairs.sort()
+    begins = np.flatnonzero(np.append(True, (pairs[1:] ^ pairs[:-1]) > 1)) if n else np.zeros(0, np.int64)
+    n = np.diff(np.append(begins, len(pairs)))
+    bad = np.add.reduceat((pairs & np.uint64(1)).astype(np.int32), begins) if len(begins) else n
+    share = bad / n
     # Log of the odds against so many toxic documents by chance (the Chernoff bound of a binomial).
     rest = np.where(share < 1, (1 - share) * np.log(np.maximum(1 - share, 1e-12) / (1 - rate)), 0)
     surprise = n * (share * np.log(np.maximum(share, 1e-12) / rate) + rest)
-    return names[(share > 0.8) & (surprise > np.log(10 * max(10, (n > 2).sum())))]
+    return pairs[begins[(share > 0.8) & (surprise > np.log(10 * max(10, (n > 2).sum())))]] & ~np.uint64(1)
 
 
-def _distinct_pairs(docs: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Distinct (document, feature) pairs, one document at a time."""
-    cuts = np.flatnonzero(np.diff(docs)) + 1
-    parts = [(docs[a], np.unique(features[a:b])) for a, b in zip([0, *cuts], [*cuts, len(docs)])]
-    return np.stack([np.concatenate([np.full(len(f), d, np.uint64) for d, f in parts]), np.concatenate([f for _, f in parts])], axis=1)
+def _any_of(features: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Which tokens have a feature among ``names``, which are sorted."""
+    found = np.zeros(len(features), bool)
+    for column in features.T if len(names) else ():
+        found |= names[np.minimum(np.searchsorted(names, column), len(names) - 1)] == column
+    return found
 
 
 def train_toxicity_field(labelled: DataFrame) -> Field | None:
@@ -175,8 +189,10 @@ def train_toxicity_field(labelled: DataFrame) -> Field | None:
     labels = np.array([float(r.toxic > 0) for r in rows])
     if not 0 < labels.sum() < len(labels):
         return None
+    texts = pa.array([r.text for r in rows], pa.large_string())
+    del rows
     features, docs, sequences, at, doc = [], [], [], 0, 0
-    for block in blocks(pa.array([r.text for r in rows], pa.large_string())):
+    for block in blocks(texts):
         tokens = Tokens(block)
         features.append(tokens.features)
         docs.append(np.repeat(np.arange(doc, doc + len(block)), np.diff(tokens.first)))
@@ -185,10 +201,10 @@ def train_toxicity_field(labelled: DataFrame) -> Field | None:
     features, docs, sequences = np.concatenate(features), np.concatenate(docs), np.concatenate(sequences)
     if not len(docs):
         return None
+    first = np.searchsorted(docs, np.arange(len(labels) + 1))
     evidence = np.ones(len(labels), bool)
     while True:
-        used = evidence[docs]
-        toxic = np.isin(features, _toxic_features(features[used], docs[used], labels)).any(axis=1)
+        toxic = _any_of(features, _toxic_features(features, first, labels, evidence))
         # In copies of one toxic text, every word looks toxic. Such texts say nothing about words.
         copies = evidence & (np.bincount(docs, toxic, len(labels)) > MAX_TOXIC_SHARE * np.bincount(docs, minlength=len(labels)))
         if not copies.any():
@@ -207,7 +223,8 @@ def train_toxicity_field(labelled: DataFrame) -> Field | None:
     rows_ = np.concatenate([np.arange(sequences[i], sequences[i] + lengths[i]) for i in chosen])
     field = Field(np.unique(features[tags > 0]))
     field.fit(features[rows_], np.cumsum(lengths[chosen]) - lengths[chosen], tags[rows_])
-    totals = np.bincount(docs, field.marginals(field.emissions(features), sequences), len(labels))
+    scores = np.concatenate([field.emissions(features[a:a + 200_000]) for a in range(0, len(features), 200_000)])
+    totals = np.bincount(docs, field.marginals(scores, sequences), len(labels))
     field.calibrate(totals, labels)
     return field
 
