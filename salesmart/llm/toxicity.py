@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,21 +185,23 @@ def _any_of(features: np.ndarray, names: np.ndarray) -> np.ndarray:
 def train_toxicity_field(labelled: DataFrame) -> Field | None:
     """Fit a field to rows of (text, toxic), or none if they don't hold both kinds."""
     rows = (labelled.filter((F.length("text") <= TRAIN_CHARS) & F.col("toxic").isNotNull()).select("text", "toxic")
-            .orderBy(F.xxhash64("text"), "toxic").limit(TRAIN_DOCS).collect())
-    rows = list({r.text: r for r in rows}.values())
-    labels = np.array([float(r.toxic > 0) for r in rows])
+            .orderBy(F.xxhash64("text"), "text", "toxic").limit(TRAIN_DOCS).toArrow().combine_chunks())
+    if rows.num_rows > 1:  # copies of a text are neighbours, and the last one stays
+        rows = rows.filter(pa.chunked_array([pc.fill_null(pc.not_equal(rows["text"][1:], rows["text"][:-1]).combine_chunks(), True),
+                                             pa.array([True])]))
+    labels = (rows["toxic"].to_numpy() > 0).astype(float)
     if not 0 < labels.sum() < len(labels):
         return None
-    texts = pa.array([r.text for r in rows], pa.large_string())
-    del rows
-    features, docs, sequences, at, doc = [], [], [], 0, 0
-    for block in blocks(texts):
+    # Memory is taken only as the array fills; a token and the gap behind it are two bytes at least.
+    features = np.empty((rows["text"].nbytes // 2 + len(labels), 1 + len(BEGINNINGS)), np.uint64)
+    docs, sequences, at, doc = [], [], 0, 0
+    for block in blocks(rows["text"]):
         tokens = Tokens(block)
-        features.append(tokens.features)
+        features[at:at + len(tokens.starts)] = tokens.features
         docs.append(np.repeat(np.arange(doc, doc + len(block)), np.diff(tokens.first)))
         sequences.append(tokens.sequences + at)
         at, doc = at + len(tokens.starts), doc + len(block)
-    features, docs, sequences = np.concatenate(features), np.concatenate(docs), np.concatenate(sequences)
+    features, docs, sequences = features[:at], np.concatenate(docs), np.concatenate(sequences)
     if not len(docs):
         return None
     first = np.searchsorted(docs, np.arange(len(labels) + 1))
