@@ -69,14 +69,14 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], budget: float | None, wei
         nodes = children
     if budget is None:
         budget = nodes.agg(F.max(F.col("tokens") / F.col("share"))).first()[0] or 0.0
-    shares = leaves.sparkSession.createDataFrame([(float(budget),)], "budget double")
+    shares = None
     for depth in range(1, len(levels) + 1):
         path = levels[:depth]
         children = leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens"))
         children = children.join(F.broadcast(weights_of), F.array(*path) == F.col("path"), "left").select(
             *path, (F.col("tokens") * float(max_epochs)).alias("capacity"),
             F.coalesce("given", F.pow(F.greatest("tokens", F.lit(1)), F.lit(SMOOTHING))).alias("weight"))
-        children = children.join(shares, path[:-1]) if depth > 1 else children.crossJoin(F.broadcast(shares))
+        children = children.withColumn("budget", F.lit(float(budget))) if shares is None else children.join(shares, path[:-1])
         shares = _fill(children, path[:-1]).select(*path, "budget")
     return leaves.join(shares, levels)
 
