@@ -1,6 +1,7 @@
 """Command line: load a warehouse, or run one job and write or show its result.
 
     python -m salesmart load --extracts <folder> --warehouse <folder>
+    python -m salesmart run top_products --warehouse <folder> [--out <folder>]
     python -m salesmart run top_products --extracts <folder> [--out <folder>]
     python -m salesmart list
 """
@@ -26,7 +27,9 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--warehouse", required=True)
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", choices=job_names())
-    run.add_argument("--extracts", required=True)
+    given = run.add_mutually_exclusive_group(required=True)
+    given.add_argument("--extracts", help="extract folder; jobs on the warehouse load it first")
+    given.add_argument("--warehouse", help="loaded warehouse, for jobs that read its tables only")
     run.add_argument("--out", help="write the result here as Parquet instead of showing it")
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
@@ -39,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
         wh = Warehouse(spark, args.extracts, args.warehouse)
         wh.counts_frame(wh.load()).show(truncate=False)
     else:
-        df = getattr(jobs, f"{args.job}_job")(spark, args.extracts)
+        df = getattr(jobs, f"{args.job}_job")(spark, args.warehouse or args.extracts)
         if args.out:
             df.write.mode("errorifexists").parquet(args.out)
         else:

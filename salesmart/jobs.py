@@ -211,7 +211,7 @@ def product_year_stack_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Mining --------------------------------------------------------------------
 #
-# Models are fitted once per Spark application and extract folder, so the
+# Models are fitted once per Spark application and version of the fact, so the
 # jobs that show one model's sides (assignments and centres, predictions and
 # coefficients, tree and confusion matrix) describe the same fit.
 
@@ -219,7 +219,7 @@ _MODELS: dict[tuple, object] = {}
 
 
 def _once(spark: SparkSession, source_dir: str, what: str, fit):
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), what)
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), loaded_warehouse(spark, source_dir).version(), what)
     if key not in _MODELS:
         _MODELS[key] = fit()
     return _MODELS[key]

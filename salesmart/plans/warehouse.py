@@ -9,14 +9,16 @@ tables as one uninterrupted run:
 2. ``order_lines`` (+ ``order_rejects``): the three companies' order lines;
    orders whose (source, order id) is already loaded are skipped. Each load
    writes one part folder (``load=<id>``).
-3. ``order_details``: the parts of ``order_lines`` not yet keyed, numbered
+3. ``date_table``: order and ship dates of the new lines not yet present.
+4. ``order_details``: the parts of ``order_lines`` not yet keyed, numbered
    after the largest ``order_details_sk`` and given their product's
-   ``product_sk``, written as parts of the same names.
-4. ``date_table``: observed order and ship dates not yet present.
+   ``product_sk``, written as parts of the same names. Earlier parts with
+   lines whose product has arrived since are revised.
 """
 
 from __future__ import annotations
 
+import hashlib
 import threading
 import uuid
 
@@ -31,7 +33,7 @@ from salesmart.plans.products import LoadCounts, load_dim_product
 from salesmart.schemas import ORDER_LINE_COLUMNS
 from salesmart.session import new_run_dir
 from salesmart.sources.extracts import Extracts
-from salesmart.sources.store import TableStore
+from salesmart.sources.store import TableStore, next_revision, unrevised
 
 ORDER_KEY = ["source", "order_id"]
 ORDER_DETAIL_COLUMNS = ["order_details_sk", *ORDER_LINE_COLUMNS, "product_sk"]
@@ -75,6 +77,33 @@ def resolve_product_keys(lines: DataFrame, product: DataFrame) -> DataFrame:
     return lines.join(bounded(keys), ["source", "product_productid"], "left")
 
 
+def parts_to_key(store: TableStore) -> list[str]:
+    """Committed parts of ``order_lines`` that ``order_details`` lacks."""
+    done = {unrevised(p) for p in store.parts("order_details")}
+    return [p for p in store.parts("order_lines") if p not in done]
+
+
+def key_late_products(store: TableStore) -> list[str]:
+    """Key lines that were loaded before their product; return the parts that this revised.
+
+    One scan over the lines without a key tells which parts are concerned.
+    Only those are written again, and each line keeps its ``order_details_sk``.
+    """
+    if not store.exists("order_details"):
+        return []
+    product = store.read("product")
+    part = F.regexp_extract(F.input_file_name(), "/([^/=]+=[^/]+)/[^/]+$", 1)
+    open_lines = store.read("order_details").filter("product_sk is null").select("source", "product_productid", part.alias("part"))
+    late = resolve_product_keys(open_lines, product).filter("product_sk is not null").select("part").distinct()
+    revised = []
+    for name in sorted(r.part for r in late.collect()):
+        lines = store.read_part("order_details", name).withColumnRenamed("product_sk", "known_sk")
+        keyed = resolve_product_keys(lines, product).withColumn("product_sk", F.coalesce("known_sk", "product_sk"))
+        revised.append(next_revision(name))
+        store.write_part(keyed.select(*ORDER_DETAIL_COLUMNS).sortWithinPartitions("order_date"), "order_details", revised[-1])
+    return revised
+
+
 def key_new_lines(store: TableStore) -> int:
     """Key every committed part of ``order_lines`` that ``order_details`` lacks.
 
@@ -83,11 +112,10 @@ def key_new_lines(store: TableStore) -> int:
     same-named part of ``order_details``; a part whose write did not commit
     is simply keyed again on the next run.
     """
-    done = set(store.parts("order_details"))
-    todo = [p for p in store.parts("order_lines") if p not in done]
+    todo = parts_to_key(store)
     if not todo:
         return 0
-    start = max_key(store.read("order_details"), "order_details_sk") if done else 0
+    start = max_key(store.read("order_details"), "order_details_sk") if store.exists("order_details") else 0
     product = store.read("product")
     inserted = 0
     for part in todo:
@@ -144,21 +172,27 @@ class Warehouse:
         appended = append_new_orders(self.store, "order_lines", all_order_lines(self.src), observation=seen)
         return LoadCounts("order_lines", appended.count(), int(seen.get["skipped"]), rejected.count())
 
-    def load_order_details(self) -> LoadCounts:
-        inserted = key_new_lines(self.store)
-        return LoadCounts("order_details", inserted, 0, 0)
-
     def load_dates(self) -> LoadCounts:
-        inserted = load_dim_date(self.store, self.store.read("order_details"))
+        """Insert the dates of lines that are not keyed yet; a load that keyed its lines had inserted their dates."""
+        new = parts_to_key(self.store)
+        inserted = load_dim_date(self.store, self.store.read("order_lines", new)) if new else 0
         return LoadCounts("date_table", inserted, 0, 0)
 
+    def load_order_details(self) -> LoadCounts:
+        key_late_products(self.store)
+        return LoadCounts("order_details", key_new_lines(self.store), 0, 0)
+
     def load_dimensions(self) -> list[LoadCounts]:
-        return [self.load_products()]
+        """Products and dates. The dates come from the new order lines, which are conformed and written first."""
+        return [self.load_products(), self.load_order_lines(), self.load_dates()]
 
     def load(self) -> list[LoadCounts]:
         """Run every step in order; steps already complete insert nothing."""
-        return [self.load_products(), self.load_order_lines(), self.load_order_details(),
-                self.load_dates()]
+        return [*self.load_dimensions(), self.load_order_details()]
+
+    def version(self) -> str:
+        """A name for the state of the fact: it changes with every load that adds or revises lines."""
+        return hashlib.sha256("\n".join(self.store.parts("order_details")).encode()).hexdigest()[:12]
 
     def table(self, name: str) -> DataFrame:
         return self.store.read(name)
@@ -168,8 +202,11 @@ class Warehouse:
 
         Mining jobs read their inputs (baskets, feature rows, splits) from
         such tables: each is computed once, later jobs do not rebuild it
-        from the fact, and its lineage ends at the written files.
+        from the fact, and its lineage ends at the written files. The table
+        belongs to one version of the fact; after another load, a new one is
+        built.
         """
+        name = f"{name}-{self.version()}"
         with _LOCK:
             if not self.store.exists(name):
                 self.store.overwrite(build(), name)
@@ -191,7 +228,11 @@ def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
 
     Reports and mining jobs read the loaded tables; the first call in an
     application runs the load into a new folder under the checkpoint root.
+    A folder that is a loaded warehouse itself is read as it stands.
     """
+    stored = Warehouse(spark, source_dir, source_dir)
+    if stored.store.exists("order_details") and stored.store.exists("product"):
+        return stored
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
     with _LOCK:
         wh = _LOADED.get(key)

@@ -19,6 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.schemas import warehouse_schema
 
 
+def unrevised(part: str) -> str:
+    """The name that a part had when it was first written."""
+    return part.partition("~")[0]
+
+
+def next_revision(part: str) -> str:
+    """The name under which a new version of ``part`` is written.
+
+    The old version stays on disk, so that running readers can finish.
+    """
+    name, _, revision = part.partition("~")
+    return f"{name}~{int(revision or 0) + 1:06d}"
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -38,14 +52,18 @@ class TableStore:
         return bool(marker.getFileSystem(hconf).exists(marker))
 
     def parts(self, name: str) -> list[str]:
-        """Committed part folders (``key=value``) of a table written part by part, sorted."""
+        """Committed part folders (``key=value``) of a table written part by part, sorted.
+
+        Of a part that was revised (see :func:`next_revision`), only the newest revision counts.
+        """
         path_cls, hconf = self._fs()
         root = path_cls(self.path(name))
         fs = root.getFileSystem(hconf)
         if not fs.exists(root):
             return []
         names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
-        return sorted(n for n in names if "=" in n and self._committed(f"{self.path(name)}/{n}"))
+        committed = sorted(n for n in names if "=" in n and self._committed(f"{self.path(name)}/{n}"))
+        return sorted({unrevised(n): n for n in committed}.values())
 
     def exists(self, name: str) -> bool:
         """True when the table has a committed write (whole, or at least one part)."""
@@ -58,8 +76,8 @@ class TableStore:
             return reader, None
         return reader.schema(schema), schema.fieldNames()
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table; a declared table yields exactly its declared columns.
+    def read(self, name: str, parts: list[str] | None = None) -> DataFrame:
+        """Read a table, or some of its parts; a declared table yields exactly its declared columns.
 
         A table written part by part reads only its committed parts, so the
         files of a part whose write did not finish are never seen; the part
@@ -68,7 +86,7 @@ class TableStore:
         reader, columns = self._declared(self.spark.read, name)
         if self._committed(self.path(name)):
             return reader.parquet(self.path(name))
-        paths = [f"{self.path(name)}/{p}" for p in self.parts(name)]
+        paths = [f"{self.path(name)}/{p}" for p in parts or self.parts(name)]
         df = reader.option("basePath", self.path(name)).parquet(*paths)
         return df.select(*columns) if columns else df
 
