@@ -125,11 +125,14 @@ def train_language_network(labelled: DataFrame) -> ByteNetwork | None:
     A bounded sample is enough for a few thousand parameters: at most
     ``TEXTS_PER_LANGUAGE`` texts of each language, drawn by hash.
     """
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
+    # Cut first, then draw by halves of the hash range: small limits are applied in every task before the shuffle,
+    # so a language with most of the corpus sends no more than the others.
+    order = F.xxhash64("text")
     middle = F.greatest(F.lit(1), ((F.length("text") - SAMPLE_CHARS) / 2).cast("int"))
-    rows = (labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-            .select("lang", "text").withColumn("draw", F.row_number().over(draw)).filter(F.col("draw") <= TEXTS_PER_LANGUAGE)
-            .select("lang", F.substring("text", middle, F.lit(SAMPLE_CHARS)).alias("text")).collect())
+    pieces = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", F.substring("text", middle, F.lit(SAMPLE_CHARS)).alias("text"), order.alias("order"), (order < 0).alias("half"))
+    draw = F.row_number().over(Window.partitionBy("lang", "half").orderBy("order"))
+    rows = pieces.withColumn("draw", draw).filter(F.col("draw") <= TEXTS_PER_LANGUAGE // 2).select("lang", "text").collect()
     if not rows:
         return None
     languages = sorted({r.lang for r in rows})
