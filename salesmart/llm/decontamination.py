@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +30,9 @@ from salesmart.llm.textblocks import NO_LETTER, blocks
 HALF = 32
 #: Dimensions of the latent space, and passes that sharpen it.
 DIMENSIONS, POWER_PASSES = 128, 1
-#: Words in a larger share of passages carry no weight.
-COMMON = 0.002
-#: Passages from this cosine on are compared word by word.
+#: An item is told by its words that are in at most this share of passages, and by its rarest ones if those are fewer than so many.
+COMMON, FEWEST = 0.002, 8
+#: Passages from this cosine on, or with this share of an item's vector, are compared word by word.
 NEAR = 0.4
 #: Share of an item's telling words that a passage near it must have to be compared word by word.
 TELLING = 0.3
@@ -110,22 +111,40 @@ def _batches(batches: Iterator[pa.RecordBatch], most: int = 500_000) -> Iterator
             yield ids, texts
 
 
-def _frequencies(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
+def _distinct_passages(texts: DataFrame) -> DataFrame:
+    """The known words of every half passage that has some, once however often it is copied."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, some in _batches(batches):
+            words, half, _ = _halves(some)
+            ends = np.append(np.flatnonzero(np.diff(half, prepend=-1)), len(words)).astype(np.int32) * 4
+            parts = [None, pa.py_buffer(ends), pa.py_buffer(words.astype(np.int32))]
+            yield pa.record_batch([pa.Array.from_buffers(pa.binary(), len(ends) - 1, parts)], ["words"])
+
+    return texts.mapInArrow(cut, "words binary").distinct()
+
+
+def _passage_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All words of a batch of half passages, and the half passage that each is in."""
+    sizes = pc.binary_length(batch["words"]).to_numpy(zero_copy_only=False) // 4
+    return np.frombuffer(b"".join(batch["words"].to_pylist()), np.int32), np.repeat(np.arange(len(sizes)), sizes)
+
+
+def _frequencies(passages: DataFrame, size: int) -> tuple[np.ndarray, int]:
     """In how many half passages each word is, and how many there are (as word -1)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(size, np.int64), 0
-        for _, some in _batches(batches):
-            words, half, first = _halves(some)
+        for batch in batches:
+            words, half = _passage_words(batch)
             total += np.bincount(np.unique(half * size + words) % size, minlength=size)
-            n += int(first[-1]) - len(some)
+            n += len(batch)
         yield pa.record_batch([np.append(np.arange(size), -1), np.append(total, n)], ["word", "n"])
 
-    rows = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
+    rows = passages.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
     found = {r.word: r.n for r in rows}
     return np.array([found.get(i, 0) for i in range(size)]), found.get(-1, 0)
 
 
-def _gram(texts: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+def _gram(passages: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """A'A times ``basis`` for the TF-IDF matrix A of all half passages.
 
     Every task sums its own part; the parts are added up by Spark, a slice of
@@ -136,11 +155,11 @@ def _gram(texts: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarra
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(basis.shape, np.float32)
-        for _, some in _batches(batches):
-            words, half, first = _halves(some)
+        for batch in batches:
+            words, half = _passage_words(batch)
             use = weights[words] > 0
             words, half = words[use], half[use]
-            total += _sums(_sums(weighted, words, half, int(first[-1])), half, words, len(total))
+            total += _sums(_sums(weighted, words, half, len(batch)), half, words, len(total))
         total *= weights[:, None]
         parts = [total[a:a + step].tobytes() for a in range(0, len(total), step)]
         yield pa.record_batch([np.arange(len(parts)), pa.array(parts, pa.binary())], ["slice", "part"])
@@ -150,31 +169,39 @@ def _gram(texts: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarra
         return pa.table({"slice": parts["slice"][:1], "part": pa.array([total.tobytes()], pa.binary())})
 
     kind = "slice long, part binary"
-    rows = texts.mapInArrow(multiply, kind).groupBy("slice").applyInArrow(add, kind).collect()
+    rows = passages.mapInArrow(multiply, kind).groupBy("slice").applyInArrow(add, kind).collect()
     if not rows:
         return np.zeros_like(basis)
     return np.frombuffer(b"".join(bytes(r.part) for r in sorted(rows, key=lambda r: r.slice)), np.float64).reshape(basis.shape)
 
 
-def latent_words(texts: DataFrame, size: int) -> np.ndarray:
-    """A vector for each benchmark word: its inverse frequency times its place in the latent space."""
-    often, passages = _frequencies(texts, size)
-    weights = np.where(often <= max(COMMON * passages, 5), np.log((passages + 1) / (often + 1)) + 1e-3, 0)
-    basis = np.random.default_rng(3).normal(size=(size, min(DIMENSIONS, size)))
+def telling_words(items: list[np.ndarray], often: np.ndarray, passages: int) -> list[np.ndarray]:
+    """The distinct words that tell each item from other text.
+
+    An item of everyday words, or one that much of the corpus quotes, has few
+    rare words or none. Its rarest ones tell it then.
+    """
+    sets = [np.unique(i) for i in items]
+    sets = [s[np.argsort(often[s], kind="stable")] for s in sets]
+    return [s[:max(FEWEST, int((often[s] <= max(COMMON * passages, 5)).sum()))] for s in sets]
+
+
+def latent_words(passages: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """A vector for each benchmark word: its weight times its place in the latent space."""
+    basis = np.random.default_rng(3).normal(size=(len(weights), min(DIMENSIONS, len(weights))))
     for _ in range(1 + POWER_PASSES):
-        basis = np.linalg.qr(_gram(texts, weights, basis) + 1e-9 * basis)[0]
+        basis = np.linalg.qr(_gram(passages, weights, basis) + 1e-9 * basis)[0]
     return (basis * weights[:, None]).astype(np.float32)
 
 
 class _Telling:
-    """Which items have each of the words that carry weight."""
+    """Which items each word tells."""
 
-    def __init__(self, items: list[np.ndarray], weighty: np.ndarray):
-        sets = [np.unique(i[weighty[i]]) for i in items]
+    def __init__(self, sets: list[np.ndarray], size: int):
         self.sizes = np.array([len(s) for s in sets])
         words, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), self.sizes)
         order = np.argsort(words, kind="stable")
-        self.owners, self.begins = owners[order], np.searchsorted(words[order], np.arange(len(weighty) + 1))
+        self.owners, self.begins = owners[order], np.searchsorted(words[order], np.arange(size + 1))
 
     def counts(self, words: np.ndarray, half: np.ndarray):
         """A function that tells how many distinct words a half passage shares with an item."""
@@ -240,16 +267,20 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
             yield pa.record_batch([batch["doc_id"], pa.array(texts, pa.binary())], ["doc_id", "words"])
 
     texts = stored(docs.select("doc_id", "text").mapInArrow(reduce, f"doc_id {kind}, words binary"), "benchmark-words")
-    latent = latent_words(texts, len(benchmark.words))
-    queries = np.stack([latent[i].sum(axis=0) for i in benchmark.items])
-    queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
-
-    telling = _Telling(benchmark.items, latent.any(axis=1))
+    passages = stored(_distinct_passages(texts), "benchmark-passages")
+    often, n = _frequencies(passages, len(benchmark.words))
+    sets = telling_words(benchmark.items, often, n)
+    weighty = np.bincount(np.concatenate(sets), minlength=len(often)) > 0
+    latent = latent_words(passages, np.where(weighty, np.log1p(n / (often + 1)), 0))
+    queries = np.stack([latent[s].sum(axis=0) for s in sets])
+    lengths = np.maximum(np.linalg.norm(queries, axis=1), 1e-9)
+    queries /= lengths[:, None]
+    telling = _Telling(sets, len(often))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, some in _batches(batches, 100_000):
             words, half, first = _halves(some)
-            use = latent[words].any(axis=1)
+            use = weighty[words]
             sums = _sums(latent, words[use], half[use], int(first[-1]))
             # A passage is two halves; the empty half behind each text keeps it apart from the next.
             # A single half is tried as well, for items that are short beside a passage.
@@ -257,12 +288,13 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
             spots: dict[tuple[int, int], set[int]] = {}
             shared = telling.counts(words[use], half[use])
             for passage, width in ((sums, 1), (sums[:-1] + sums[1:], 2)):
-                cosine = passage / np.maximum(np.linalg.norm(passage, axis=1, keepdims=True), 1e-9) @ queries.T
-                at, item = np.nonzero(cosine >= NEAR)
+                along, norms = passage @ queries.T, np.maximum(np.linalg.norm(passage, axis=1), 1e-9)
+                # Other text in a passage lowers the cosine, but not the share of the item's vector.
+                at, item = np.nonzero(along >= NEAR * np.minimum(norms[:, None], lengths))
                 enough = sum(shared(at + k, item) for k in range(width)) >= TELLING * telling.sizes[item]
                 for p, q in zip(at[enough].tolist(), item[enough].tolist()):
                     i = int(np.searchsorted(first, p, "right")) - 1
-                    best[i, q] = max(best.get((i, q), 0.0), float(cosine[p, q]))
+                    best[i, q] = max(best.get((i, q), 0.0), float(along[p, q] / norms[p]))
                     spots.setdefault((i, q), set()).add(int(p - first[i]))
             rows = []
             for (i, q), cosine in best.items():

@@ -143,6 +143,19 @@ def test_benchmark_items_are_found_verbatim_and_reworded(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(100, 2), (101, 3)}
 
 
+def test_benchmark_items_are_found_however_often_they_are_copied_or_quoted(spark):
+    rng = random.Random(10)
+    items = [(i, made_up_text(rng, 30)) for i in range(4)]
+    everyday = items[3][1].split()
+    docs = [(i, f"{made_up_text(rng, 60)} {' '.join(rng.sample(everyday, 12))} {made_up_text(rng, 20)}") for i in range(150)]
+    copied = f"{made_up_text(rng, 40)} {items[1][1]} {made_up_text(rng, 50)}"
+    docs += [(1000 + i, copied) for i in range(60)]
+    docs += [(2000 + i, f"{made_up_text(rng, rng.randint(10, 90))} {items[2][1]} {made_up_text(rng, 40)}") for i in range(60)]
+    docs += [(3000, f"{made_up_text(rng, 50)} {items[3][1]} {made_up_text(rng, 50)}")]
+    found = decontamination.find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i // 1000) for i, _ in docs if i >= 1000}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01"])
 def test_held_out_accuracy(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
