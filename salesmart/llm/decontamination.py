@@ -194,8 +194,16 @@ def latent_words(passages: DataFrame, weights: np.ndarray) -> np.ndarray:
     return (basis * weights[:, None]).astype(np.float32)
 
 
+def query_passages(items: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The items cut to the length of a passage, and the item that each piece is from. The last piece of a long item is full too."""
+    length = 2 * HALF
+    begins = [[*range(0, len(i) - length, length), max(0, len(i) - length)] for i in items]
+    return ([i[b:b + length] for i, some in zip(items, begins) for b in some],
+            np.repeat(np.arange(len(items)), [len(some) for some in begins]))
+
+
 class _Telling:
-    """Which items each word tells."""
+    """Which queries each word tells."""
 
     def __init__(self, sets: list[np.ndarray], size: int):
         self.sizes = np.array([len(s) for s in sets])
@@ -246,6 +254,18 @@ def _best_match(item: np.ndarray, answer: int, text: np.ndarray) -> tuple[float,
     return best
 
 
+def _stretches(spots: set[int], length: int) -> list[list[int]]:
+    """Where an item of this length can lie that has a part in one of these passages; what overlaps is one stretch."""
+    found: list[list[int]] = []
+    for s in sorted(spots):
+        begin, end = max(0, s * HALF - length), (s + 2) * HALF + length
+        if found and begin <= found[-1][1]:
+            found[-1][1] = end
+        else:
+            found.append([begin, end])
+    return found
+
+
 def find_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """doc_id, item_id, cosine, matched and answered for every document that holds a benchmark item.
 
@@ -269,7 +289,8 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     texts = stored(docs.select("doc_id", "text").mapInArrow(reduce, f"doc_id {kind}, words binary"), "benchmark-words")
     passages = stored(_distinct_passages(texts), "benchmark-passages")
     often, n = _frequencies(passages, len(benchmark.words))
-    sets = telling_words(benchmark.items, often, n)
+    pieces, owners = query_passages(benchmark.items)
+    sets = telling_words(pieces, often, n)
     weighty = np.bincount(np.concatenate(sets), minlength=len(often)) > 0
     latent = latent_words(passages, np.where(weighty, np.log1p(n / (often + 1)), 0))
     queries = np.stack([latent[s].sum(axis=0) for s in sets])
@@ -290,17 +311,16 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
             for passage, width in ((sums, 1), (sums[:-1] + sums[1:], 2)):
                 along, norms = passage @ queries.T, np.maximum(np.linalg.norm(passage, axis=1), 1e-9)
                 # Other text in a passage lowers the cosine, but not the share of the item's vector.
-                at, item = np.nonzero(along >= NEAR * np.minimum(norms[:, None], lengths))
-                enough = sum(shared(at + k, item) for k in range(width)) >= TELLING * telling.sizes[item]
-                for p, q in zip(at[enough].tolist(), item[enough].tolist()):
-                    i = int(np.searchsorted(first, p, "right")) - 1
-                    best[i, q] = max(best.get((i, q), 0.0), float(along[p, q] / norms[p]))
+                at, piece = np.nonzero(along >= NEAR * np.minimum(norms[:, None], lengths))
+                enough = sum(shared(at + k, piece) for k in range(width)) >= TELLING * telling.sizes[piece]
+                for p, k in zip(at[enough].tolist(), piece[enough].tolist()):
+                    i, q = int(np.searchsorted(first, p, "right")) - 1, int(owners[k])
+                    best[i, q] = max(best.get((i, q), 0.0), float(along[p, k] / norms[p]))
                     spots.setdefault((i, q), set()).add(int(p - first[i]))
             rows = []
             for (i, q), cosine in best.items():
                 item, answer = benchmark.items[q], benchmark.answers[q]
-                stretches = [some[i][max(0, s * HALF - len(item)):(s + 2) * HALF + len(item)] for s in sorted(spots[i, q])]
-                matched, answered = max((_best_match(item, answer, s) for s in stretches), default=(0.0, 0.0))
+                matched, answered = max(_best_match(item, answer, some[i][a:b]) for a, b in _stretches(spots[i, q], len(item)))
                 if matched >= VERBATIM or matched >= REWORDED and answered >= ANSWER:
                     rows.append((ids[i], benchmark.ids[q], cosine, matched, answered))
             if rows:

@@ -156,6 +156,15 @@ def test_benchmark_items_are_found_however_often_they_are_copied_or_quoted(spark
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i // 1000) for i, _ in docs if i >= 1000}
 
 
+def test_long_benchmark_items_are_found(spark):
+    rng = random.Random(11)
+    items = [(i, made_up_text(rng, n)) for i, n in enumerate([65, 300, 1000])]
+    docs = [(i, f"{made_up_text(rng, 45)} {text} {made_up_text(rng, 70)}") for i, text in items]
+    docs += [(10, " ".join(items[2][1].split()[:300])), (11, made_up_text(rng, 900))]
+    found = decontamination.find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 0), (1, 1), (2, 2)}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01"])
 def test_held_out_accuracy(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
