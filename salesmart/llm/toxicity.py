@@ -32,8 +32,8 @@ SEQUENCE = 512
 EPOCHS, RATE = 40, 0.5
 #: Tokens less likely to be toxic than this don't add up, however many there are.
 BACKGROUND = 0.1
-#: A text with a larger share of words that look toxic is one of several copies.
-MAX_TOXIC_SHARE = 0.08
+#: Texts are near-copies from this share of equal minima on, of which so many are taken over their runs of three words.
+COPY, MINIMA = 0.4, 63
 #: From this score on a document counts as toxic.
 THRESHOLD = 0.3
 
@@ -147,20 +147,58 @@ class Field:
         return 1 / (1 + np.exp(-np.clip(self.base + self.slope * np.log1p(totals), -30, 30)))
 
 
-def _toxic_features(features: np.ndarray, first: np.ndarray, labels: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+def _copy_groups(words: np.ndarray, docs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each text the number of its group: near-copies with the same label share one.
+
+    Word i is in text ``docs[i]``. Texts with three equal minima in a row are
+    compared by all of them.
+    """
+    group = np.arange(len(labels))
+    runs = words.copy()
+    for k in (1, 2):
+        runs[:-k] = runs[:-k] * np.uint64(0x9E3779B97F4A7C15) + np.where(docs[k:] == docs[:-k], words[k:], np.uint64(0))
+    runs = mix(runs)
+    begins = np.flatnonzero(np.diff(docs, prepend=-1))
+    texts = docs[begins]
+    factors = np.random.default_rng(7).integers(0, 1 << 63, MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
+    minima = np.stack([np.minimum.reduceat(runs * f, begins) for f in factors], axis=1)
+    links = set()
+    for a in range(0, MINIMA, 3):
+        keys = mix(minima[:, a] + mix(minima[:, a + 1] + mix(minima[:, a + 2] + labels[texts].astype(np.uint64))))
+        _, leader, own = np.unique(keys, return_index=True, return_inverse=True)
+        other = leader[own]
+        alike = np.flatnonzero((other != np.arange(len(texts))) & (labels[texts] == labels[texts[other]]))
+        alike = alike[(minima[alike] == minima[other[alike]]).mean(axis=1) >= COPY]
+        links.update(zip(texts[alike].tolist(), texts[other[alike]].tolist()))
+
+    def root(i: int) -> int:
+        while group[i] != i:
+            group[i] = i = group[group[i]]
+        return i
+
+    for i, j in links:
+        i, j = root(i), root(j)
+        group[max(i, j)] = min(i, j)
+    return np.array([root(i) for i in range(len(group))])
+
+
+def _toxic_features(features: np.ndarray, first: np.ndarray, labels: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """Features whose documents are toxic too often for chance, and mostly toxic at that.
 
-    Document i has the tokens from ``first[i]`` on. Each distinct feature of a
-    document is one number with the label in its lowest bit, so a sort in
-    place is all that counting takes.
+    Document i has the tokens from ``first[i]`` on. The documents of a group
+    are copies and count as one. Each distinct feature of a group is one
+    number with the label in its lowest bit, so a sort in place is all that
+    counting takes.
     """
-    rate = labels[evidence].mean() if evidence.any() else 0
+    order = np.argsort(groups, kind="stable")
+    members = np.split(order, np.flatnonzero(np.diff(groups[order])) + 1)
+    rate = np.mean([labels[m[0]] for m in members])
     if not 0 < rate < 1:
         return np.zeros(0, np.uint64)
     pairs, n = np.empty(features.size, np.uint64), 0
-    for i in np.flatnonzero(evidence):
-        own = np.unique(features[first[i]:first[i + 1]])
-        pairs[n:n + len(own)] = own | np.uint64(labels[i])
+    for some in members:
+        own = np.unique(np.concatenate([features[first[i]:first[i + 1]] for i in some]))
+        pairs[n:n + len(own)] = own | np.uint64(labels[some[0]])
         n += len(own)
     pairs = pairs[:n]
     pairs.sort()
@@ -205,14 +243,8 @@ def train_toxicity_field(labelled: DataFrame) -> Field | None:
     if not len(docs):
         return None
     first = np.searchsorted(docs, np.arange(len(labels) + 1))
-    evidence = np.ones(len(labels), bool)
-    while True:
-        toxic = _any_of(features, _toxic_features(features, first, labels, evidence))
-        # In copies of one toxic text, every word looks toxic. Such texts say nothing about words.
-        copies = evidence & (np.bincount(docs, toxic, len(labels)) > MAX_TOXIC_SHARE * np.bincount(docs, minlength=len(labels)))
-        if not copies.any():
-            break
-        evidence &= ~copies
+    # In copies of one toxic text, every word would look toxic.
+    toxic = _any_of(features, _toxic_features(features, first, labels, _copy_groups(features[:, 0], docs, labels)))
     tags = (toxic & (labels[docs] > 0)).astype(np.int64)
 
     if not tags.any():

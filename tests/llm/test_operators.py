@@ -165,6 +165,21 @@ def test_long_benchmark_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_toxic_words_are_learned_from_short_texts_but_not_from_copies(spark):
+    # Made-up comments; the toxic words are invented too.
+    rng = random.Random(12)
+    common = made_up_text(rng, 300)[:-1].split()
+    insults = ["zorgwit", "quimpel", "vraxnot"]
+    plain = [(" ".join(rng.choices(common, k=8)), 0) for _ in range(400)]
+    rude = [(" ".join([*rng.choices(common, k=5), *rng.choices(insults, k=2)]), 1) for _ in range(100)]
+    copied = [f"only{i}here" for i in range(60)]
+    copies = [(" ".join(copied[:i] + [f"edit{i}"] + copied[i + 1:]), 1) for i in range(40)]
+    field = toxicity.train_toxicity_field(spark.createDataFrame(plain + rude + copies, "text string, toxic int"))
+    asked = [(0, "zorgwit " + " ".join(common[:6])), (1, " ".join(common[6:13])), (2, " ".join(copied[10:17]))]
+    scores = {r.doc_id: r.score for r in toxicity.tag_toxicity(spark.createDataFrame(asked, "doc_id long, text string"), field).collect()}
+    assert {i: s >= toxicity.THRESHOLD for i, s in scores.items()} == {0: True, 1: False, 2: False}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01"])
 def test_held_out_accuracy(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
