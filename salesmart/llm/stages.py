@@ -11,29 +11,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import decontamination, jaccard_join, mixing, sharding, toxicity
-from salesmart.llm.common import stored
+from salesmart.llm.common import packed, row_key, stored, unpacked
 from salesmart.operators.joins import bounded
 
 
-def _only(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Documents whose id is among ``ids``, or is not."""
-    return docs.join(bounded(stored(ids.select("doc_id").distinct(), "stage-ids")), "doc_id", how).select(*docs.columns)
+def _by_key(docs: DataFrame) -> DataFrame:
+    """The texts with a key of the row as doc_id. Ids may be null or repeated; the key is never null, and only copies of a row share it."""
+    return docs.select(row_key(F.col("doc_id"), F.col("text")).alias("doc_id"), "text")
+
+
+def _only(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Documents whose key is among the doc_id of ``keys``, or is not."""
+    rows = packed(docs, row_key(F.col("doc_id"), F.col("text")).alias("doc_id"))
+    return unpacked(rows.join(bounded(stored(keys.select("doc_id").distinct(), "stage-ids")), "doc_id", how), docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents whose toxicity score reaches the threshold."""
     field = toxicity.field_from_labels(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return _only(docs, toxicity.tag_toxicity(docs, field).filter(F.col("score") >= toxicity.THRESHOLD), "left_anti")
+    return _only(docs, toxicity.tag_toxicity(_by_key(docs), field).filter(F.col("score") >= toxicity.THRESHOLD), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near-duplicates."""
-    return _only(docs, jaccard_join.near_duplicate_groups(docs).filter("component_id != doc_id"), "left_anti")
+    """Keep one row, the one with the smallest id, of each group of near-duplicates. Of a repeated row one stays."""
+    groups = jaccard_join.near_duplicate_groups(_by_key(docs)).groupBy("doc_id").agg(
+        F.min("component_id").alias("component"), F.count("*").alias("rows"))
+    ids = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("doc_id"), F.col("doc_id").alias("id")).distinct()
+    first = F.min(F.struct(F.col("id").isNull(), "id", "doc_id", "rows")).alias("first")
+    kept = stored(groups.join(ids, "doc_id").groupBy("component").agg(first).select("first.doc_id", "first.rows"), "stage-firsts")
+    # Only repeated rows are shuffled.
+    return _only(docs, kept.filter("rows = 1"), "left_semi").unionByName(
+        _only(docs, kept.filter("rows > 1"), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that hold an item of the benchmark."""
-    return _only(docs, decontamination.find_benchmark_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet")), "left_anti")
+    return _only(docs, decontamination.find_benchmark_items(_by_key(docs), spark.read.parquet(f"{folder}/benchmark.parquet")), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.llm import chat, decontamination, jaccard_join, language, line_dedup, mixing, quality, sharding, substring_dedup, toxicity
+from salesmart.llm import chat, decontamination, jaccard_join, language, line_dedup, mixing, quality, sharding, stages, substring_dedup, toxicity
 
 COLUMNS = "doc_id long, text string, lang string, source string, shard string, row string, key string"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -180,6 +180,20 @@ def test_toxic_words_are_learned_from_short_texts_but_not_from_copies(spark):
     assert {i: s >= toxicity.THRESHOLD for i, s in scores.items()} == {0: True, 1: False, 2: False}
 
 
+def test_stages_remove_rows_with_repeated_and_null_ids(spark, tmp_path):
+    rng = random.Random(13)
+    a, b, c, item = (made_up_text(rng, 40) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (None, item), (4, item), (5, None), (6, None)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, key string")
+    kept = stages.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.select("doc_id", "text").collect())) == sorted(
+        map(str, spark.createDataFrame([(1, a), (None, b), (3, c), (4, item), (5, None), (6, None)], "doc_id long, text string").collect()))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = stages.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert clean.count() == 9 and clean.filter(F.col("text") == item).count() == 0
+
+
 @pytest.mark.parametrize("scale", ["sf0.01"])
 def test_held_out_accuracy(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
