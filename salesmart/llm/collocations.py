@@ -5,17 +5,19 @@ with null where its piece of text ends. Only these longest windows are
 counted. ROLLUP then sums them over ever shorter prefixes, which gives the
 count of every phrase of one to five words at once.
 
-Most windows of a large corpus occur once. A phrase that is common enough has
-only common words and common pairs of neighbours, so a count-min sketch of
-both comes first: a window ends before a pair that is too rare, and a rare
-word counts for the total of its language only. No count of a common phrase
-changes by that.
+Most windows of a large corpus occur once. A phrase that is common enough
+begins with common phrases only, so count-min sketches come first: one of
+words and pairs, and one of the longer phrases that common pairs can form. A
+window ends where its words so far are too rare a phrase, and a rare word
+counts for the total of its language only. No count of a common phrase changes
+by that.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.common import stored
-from salesmart.llm.sketch import count_keys, text_bytes
+from salesmart.llm.sketch import Sketch, count_keys, text_bytes
 from salesmart.llm.textblocks import Block, blocks, mix
+from salesmart.operators.joins import bounded
 from salesmart.operators.ranking import top_k_per_group
 
 #: Words of a phrase at most, and how often it has to occur.
@@ -34,8 +37,10 @@ LONGEST, LEAST = 5, 100
 BEST = 2000
 #: Bytes of text for each cell of the sketch: a cell may take a few dozen rare words and pairs.
 BYTES_PER_CELL = 50
-#: Texts are counted together up to this size before windows leave a task.
+#: Texts are looked at together up to this size.
 COUNTED_BYTES = 4 << 20
+#: Different windows that a task holds, to count them over all its texts.
+HELD_WINDOWS = 1 << 19
 
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
@@ -65,9 +70,18 @@ class Pieces:
         joined = (self.text[1:] == self.text[:-1]) & (ends[self.starts[1:]] == ends[self.ends[:-1]])
         self.joined = np.append(joined, False)[:len(self.starts)]
 
-    def pairs(self) -> np.ndarray:
-        """A key for each word and the one after it, whether or not they are neighbours in a piece."""
-        return mix(self.hashes * np.uint64(3) + np.roll(self.hashes, -1))
+    def phrases(self, follows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For two to five words from each word on: whether each of them ``follows`` the one before, and a key of the phrase."""
+        whole, key = follows, self.hashes
+        for more in range(1, LONGEST):
+            key = mix(key * np.uint64(3) + np.roll(self.hashes, -more))
+            yield whole, key
+            whole = whole & np.append(follows[more:], np.zeros(min(more, len(follows)), bool))
+
+    def common_pairs(self, sketch: Sketch) -> np.ndarray:
+        """Whether the word after each word is in the same piece, and the pair common."""
+        joined, key = next(self.phrases(self.joined))
+        return joined & sketch.frequent(key)
 
     def strings(self, words: np.ndarray, missing: np.ndarray) -> pa.Array:
         """The text of some words; null where ``missing``."""
@@ -98,45 +112,80 @@ def _words_and_pairs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     for block, keys, _ in _blocks_with_languages(batch):
         pieces = Pieces(block, keys)
         yield pieces.hashes
-        yield pieces.pairs()[pieces.joined]
+        joined, key = next(pieces.phrases(pieces.joined))
+        yield key[joined]
+
+
+def _longer_phrases(pairs: Broadcast):
+    def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for block, keys, _ in _blocks_with_languages(batch):
+            pieces = Pieces(block, keys)
+            for whole, key in islice(pieces.phrases(pieces.common_pairs(pairs.value)), 1, None):
+                yield key[whole]
+    return keys_of
+
 
+def _summed(counted: list[tuple[np.ndarray, np.ndarray, pa.RecordBatch]]) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
+    """Keys, counts and texts of windows, each window once."""
+    keys, at, where = np.unique(np.concatenate([c[0] for c in counted]), return_index=True, return_inverse=True)
+    n = np.zeros(len(keys), np.int64)
+    np.add.at(n, where, np.concatenate([c[1] for c in counted]))
+    texts = pa.Table.from_batches([c[2] for c in counted]).take(pa.array(at)).combine_chunks()
+    return keys, n, texts.to_batches()[0]
+
+
+def _windows(pairs: Broadcast, longer: Broadcast):
+    def of_block(block: Block, keys: np.ndarray, langs: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
+        pieces = Pieces(block, keys)
+        common = pairs.value.frequent(pieces.hashes)
+        length, window = common.astype(np.int64), np.where(common, pieces.hashes, keys[pieces.text])
+        for words, (whole, key) in enumerate(pieces.phrases(pieces.common_pairs(pairs.value)), 2):
+            common = common & whole
+            if words > 2:
+                common[common] = longer.value.frequent(key[common])
+            length += common
+            window = np.where(common, key, window)
+        # Windows are equal if their language, length and words are.
+        found, at, n = np.unique(mix(window) + length.astype(np.uint64), return_index=True, return_counts=True)
+        columns = [pieces.strings(np.minimum(at + i, len(pieces.starts) - 1), length[at] <= i) for i in range(LONGEST)]
+        return found, n, pa.record_batch([langs.take(pa.array(pieces.text[at])), *columns], ["lang", *_WORDS])
 
-def _windows(sketch: Broadcast):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray, pa.RecordBatch]] = []
         for batch in batches:
             for block, keys, langs in _blocks_with_languages(batch):
-                pieces = Pieces(block, keys)
-                if not len(pieces.starts):
-                    continue
-                length = sketch.value.frequent(pieces.hashes).astype(np.int64)
-                follows = pieces.joined & sketch.value.frequent(pieces.pairs()) & (length > 0)
-                reach = follows.copy()
-                for step in range(1, LONGEST):
-                    length += reach
-                    reach[:-step] &= follows[step:]
-                    reach[-step:] = False
-                # Windows are equal if language, length and all their words are.
-                window = keys[pieces.text] + length.astype(np.uint64)
-                for i in range(LONGEST):
-                    window = np.where(length > i, mix(window + np.roll(pieces.hashes, -i)), window)
-                _, at, n = np.unique(window, return_index=True, return_counts=True)
-                words = [pieces.strings(np.minimum(at + i, len(pieces.starts) - 1), length[at] <= i) for i in range(LONGEST)]
-                yield pa.record_batch([langs.take(pa.array(pieces.text[at])), *words, pa.array(n)], ["lang", *_WORDS, "n"])
+                held.append(of_block(block, keys, langs))
+                if sum(len(h[0]) for h in held) > HELD_WINDOWS:
+                    held = [_summed(held)]
+                    if len(held[0][0]) > HELD_WINDOWS // 2:
+                        yield held[0][2].append_column("n", pa.array(held[0][1]))
+                        held = []
+        if sum(len(h[0]) for h in held):
+            _, n, texts = _summed(held)
+            yield texts.append_column("n", pa.array(n))
     return count
 
 
 def phrase_counts(docs: DataFrame) -> DataFrame:
     """lang, words (a list) and n of all phrases of up to five words that occur 100 times; no words: all words of the language."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    sketch = count_keys(texts, _words_and_pairs, LEAST, text_bytes(docs) / BYTES_PER_CELL)
-    windows = texts.mapInArrow(_windows(sketch), f"lang string, {', '.join(f'{w} string' for w in _WORDS)}, n long")
+    cells = text_bytes(docs) / BYTES_PER_CELL
+    pairs = count_keys(texts, _words_and_pairs, LEAST, cells)
+    longer = count_keys(texts, _longer_phrases(pairs), LEAST, cells)
+    windows = texts.mapInArrow(_windows(pairs, longer), f"lang string, {', '.join(f'{w} string' for w in _WORDS)}, n long")
+    # Each window once for the whole corpus, before ROLLUP repeats it for its prefixes.
+    windows = windows.groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
     sums = windows.rollup("lang", *_WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("over"))
     # `over` has a bit for each column that is summed over; all of them is the total of all languages.
     k = F.lit(LONGEST) - F.bit_count("over")
-    return (sums.filter(F.col("over") < 1 << LONGEST).select("lang", F.array_compact(F.slice(F.array(*_WORDS), 1, k)).alias("words"), "n", k.alias("k"))
+    counts = (sums.filter(F.col("over") < 1 << LONGEST).select("lang", F.array_compact(F.slice(F.array(*_WORDS), 1, k)).alias("words"), "n", k.alias("k"))
             # A prefix that ends in padding is a shorter phrase, and counted there.
             .filter((F.size("words") == F.col("k")) & ((F.col("k") == 0) | (F.col("n") >= LEAST)))
             .select("lang", "words", "n"))
+    counts = stored(counts, "phrase-counts")
+    pairs.destroy()
+    longer.destroy()
+    return counts
 
 
 def _phrase(words: Column) -> Column:
@@ -163,14 +212,14 @@ def collocations(docs: DataFrame, best: int = BEST) -> DataFrame:
     ``und``, null and empty texts have no words, repeated rows each count, an
     empty table gives an empty result, and other columns are ignored.
     """
-    counts = stored(phrase_counts(docs), "phrase-counts")
+    counts = phrase_counts(docs)
     words, size = F.col("words"), F.size("words")
     candidates = counts.filter(size >= 2).withColumnRenamed("n", "a")
     cuts = candidates.select("lang", _phrase(words).alias("phrase"), "words", "a", F.explode(F.sequence(F.lit(1), size - 1)).alias("k")).select(
         "lang", "phrase", "a", "k", _phrase(F.slice(words, 1, F.col("k"))).alias("head"),
         _phrase(F.slice(words, F.col("k") + 1, size)).alias("tail"))
     parts = counts.filter(size >= 1)
-    total = counts.filter(size == 0).select("lang", "n")
+    total = bounded(counts.filter(size == 0).select("lang", "n"))
     # Products pass 64 bits, so they are decimals; div cuts the fraction off.
     score = F.expr("(cast(1000 * a as decimal(20, 0)) * cast(n as decimal(18, 0))) div (cast(l as decimal(19, 0)) * cast(r as decimal(19, 0)))")
     scored = (cuts.join(_parts(parts, "head", "l"), ["lang", "head"]).join(_parts(parts, "tail", "r"), ["lang", "tail"]).join(total, "lang")
