@@ -4,8 +4,8 @@ Grouping every window of 13 words costs several times the corpus. Two things
 keep the exact work small:
 
 - A count-min sketch, merged from all tasks, tells which windows can be
-  repeated at all. A window counts as often as its leading five words: those
-  with the smallest hash among the nine runs of five words in it. They occur
+  repeated at all. A window counts as often as its leading six words: those
+  with the smallest hash among the eight runs of six words in it. They occur
   at least as often as the window, so no repeated window is lost.
 - Neighbouring windows mostly have the same leading words. They are grouped as
   one stretch first, which settles whole copied passages. Only where a stretch
@@ -31,7 +31,7 @@ from salesmart.llm.sketch import count_keys, text_bytes
 from salesmart.llm.textblocks import Block, blocks, mix, powers
 
 #: Words of a window, and of its leading run.
-WINDOW, LEAD = 13, 5
+WINDOW, LEAD = 13, 6
 #: Bytes of text for each cell in a row of the sketch: about five cells for each stretch.
 BYTES_PER_CELL = 7
 
@@ -84,16 +84,37 @@ def _repeated_stretches(sketch: Broadcast):
             for block in blocks(batch["text"]):
                 found = Stretches(block)
                 seen = np.flatnonzero(sketch.value.frequent(found.lead))
-                if not len(seen):
+                if len(seen):
+                    low, text = found.low[seen], found.text[seen]
+                    yield pa.record_batch(
+                        [keys[block.first + text], docs[block.first + text], found.lead[seen].view(np.int64), found.hashes[seen].view(np.int64),
+                         (low - found.first[text]).astype(np.int32), (found.high[seen] - low + 1).astype(np.int32)],
+                        ["row", "doc", "lead", "stretch", "start", "n"])
+    return find
+
+
+def _of_row(rows: np.ndarray, leads: np.ndarray) -> np.ndarray:
+    return mix(rows.view(np.uint64) * np.uint64(3) + leads.view(np.uint64))
+
+
+def _open_stretches(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    yield _of_row(batch["row"].to_numpy(), batch["lead"].to_numpy())
+
+
+def _single_windows(sketch: Broadcast):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, docs = batch["row"].to_numpy(), batch["doc"].to_numpy()
+            for block in blocks(batch["text"]):
+                found = Stretches(block)
+                if not len(found.lead):
                     continue
-                low, text = found.low[seen], found.text[seen]
-                count = found.high[seen] - low + 1
-                cuts = np.concatenate([[0], np.cumsum(count)])
-                window = np.repeat(low - cuts[:-1], count) + np.arange(cuts[-1])
-                windows = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(found.of(window, window + WINDOW).view(np.int64)))
-                yield pa.record_batch(
-                    [keys[block.first + text], docs[block.first + text], found.lead[seen].view(np.int64), found.hashes[seen].view(np.int64),
-                     (low - found.first[text]).astype(np.int32), windows], ["row", "doc", "lead", "stretch", "start", "windows"])
+                open_ = np.flatnonzero(sketch.value.frequent(_of_row(keys[block.first + found.text], found.lead)))
+                low, count = found.low[open_], (found.high - found.low + 1)[open_]
+                text = np.repeat(found.text[open_], count)
+                window = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+                yield pa.record_batch([keys[block.first + text], docs[block.first + text], found.of(window, window + WINDOW).view(np.int64),
+                                       (window - found.first[text]).astype(np.int32)], ["row", "doc", "window", "start"])
     return find
 
 
@@ -106,19 +127,20 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     texts = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row"),
                         F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("long").alias("doc"), "text")
     sketch = count_keys(texts.select("text"), _leads, 2, text_bytes(docs) / BYTES_PER_CELL, depth=2)
-    found = stored(texts.mapInArrow(_repeated_stretches(sketch),
-                                    "row long, doc long, lead long, stretch long, start int, windows array<long>"), "stretches")
+    found = stored(texts.mapInArrow(_repeated_stretches(sketch), "row long, doc long, lead long, stretch long, start int, n int"), "stretches")
+    sketch.destroy()
     kinds = stored(found.groupBy("lead", "stretch").agg(F.min("doc").alias("first"), F.max("doc").alias("last")), "stretch-kinds")
-    copied = (found.select("row", "doc", "stretch", "start", F.size("windows").alias("n"))
-              .join(kinds.filter("first < last").select("stretch", "first"), "stretch").filter("doc > first")
+    copied = (found.join(kinds.filter("first < last").select("stretch", "first"), "stretch").filter("doc > first")
               .select("row", "start", (F.col("start") + F.col("n") + WINDOW - 1).alias("stop")))
 
-    # Of each kind of stretch, the first document stands for all when windows are compared one by one.
+    # Of each kind of stretch, the first document stands for all when windows are compared one by one. A sketch of
+    # these stretches goes to the texts. Windows of other stretches that seem to be among them change no result.
     shared = kinds.groupBy("lead").count().filter("count > 1").select("lead")
     open_ = kinds.join(shared, "lead", "left_semi").select("stretch", F.col("first").alias("doc"))
-    windows = stored(found.join(open_, ["stretch", "doc"], "left_semi").select(
-        "row", "doc", "start", F.posexplode("windows").alias("place", "window"))
-        .select("row", "doc", "window", (F.col("start") + F.col("place")).alias("start")), "windows")
+    open_ = stored(found.join(open_, ["stretch", "doc"], "left_semi").select("row", "lead"), "open-stretches")
+    again = count_keys(open_, _open_stretches, 1, 8 * open_.count(), depth=2)
+    windows = stored(texts.mapInArrow(_single_windows(again), "row long, doc long, window long, start int"), "windows")
+    again.destroy()
     firsts = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
     single = (windows.join(firsts.select("window", "first"), "window").filter("doc > first")
               .select("row", "start", (F.col("start") + WINDOW).alias("stop")))
