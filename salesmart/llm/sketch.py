@@ -22,7 +22,7 @@ from salesmart.llm.textblocks import mix
 #: Cells that are merged together, as a power of two.
 SEGMENT_BITS = 18
 #: Keys that a task holds before it counts them.
-CHUNK = 1 << 22
+CHUNK = 1 << 21
 #: Cells in a row of a sketch at most, as a power of two: 32 MB for each row.
 MOST_BITS = 28
 
@@ -101,7 +101,8 @@ def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.
 
     ``limit`` is 255 at most. A row of the sketch has about ``cells`` cells,
     but never more than 2^28. A corpus that outgrows them gets looser
-    estimates: more keys pass, and none that should is lost.
+    estimates: more keys pass, and none that should is lost. Once nothing reads
+    the sketch any more, ``destroy()`` frees the memory that tasks hold it in.
     """
     bits = int(np.clip(np.ceil(np.log2(max(cells, 1))), SEGMENT_BITS, MOST_BITS))
     parts = rows.mapInArrow(_counted(keys_of, bits, depth, limit), "row int, segment int, counts binary")
@@ -109,7 +110,7 @@ def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.
         _merged(limit), "row int, segment int, bits binary")
     sketch = [np.zeros((1 << bits) // 8, np.uint8) for _ in range(depth)]
     size = (1 << SEGMENT_BITS) // 8
-    for r in merged.toLocalIterator():
+    for r in merged.collect():
         sketch[r["row"]][r["segment"] * size:(r["segment"] + 1) * size] = np.frombuffer(pa.decompress(bytes(r["bits"]), size, "zstd"), np.uint8)
     return rows.sparkSession.sparkContext.broadcast(Sketch(sketch, bits))
 
