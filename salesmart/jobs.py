@@ -12,20 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.plans import accounting, cube, forecast, people, sales
 from salesmart.plans import baskets as B
+from salesmart.plans import customers as CU
 from salesmart.plans import demand as D
+from salesmart.plans import employees as EM
 from salesmart.plans import orders as O
 from salesmart.plans import products as P
 from salesmart.plans import reports as R
 from salesmart.plans import seasons as C
 from salesmart.plans import segments as S
 from salesmart.streaming import jobs as stream
+from salesmart.plans.star import StarWarehouse, loaded_star
 from salesmart.plans.warehouse import Warehouse, append_new_orders, loaded_warehouse
+from salesmart.functions.dates import parse_export_timestamp
+from salesmart.operators.joins import bounded
 from salesmart.session import new_run_dir
+from salesmart.sources import people as files
 from salesmart.sources.extracts import Extracts
 from salesmart.sources.store import TableStore
 
 REPORT_YEAR = 2023
+FORECAST_YEAR = 2024
 
 
 def _src(spark: SparkSession, source_dir: str) -> Extracts:
@@ -373,6 +381,121 @@ def association_rules_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.association_rules(frequent_itemsets_job(spark, source_dir), baskets)
 
 
+# Customers and staff ----------------------------------------------------------
+
+def load_star_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the whole star schema twice into new tables; what each run stored, skipped and refused."""
+    root = new_run_dir(spark, "star")
+    rows = [(run, c.table_name, c.inserted, c.skipped, c.rejected)
+            for run in (1, 2) for c in StarWarehouse(spark, source_dir, root).load() if c.table_name != "order_lines"]
+    return spark.createDataFrame(rows, "run int, table_name string, inserted bigint, skipped bigint, rejected bigint")
+
+
+def late_master_data_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all but NW's master data and recent orders, then the rest; every line with the names its keys lead to.
+
+    The second load finds the parts of the fact that waited for NW's products,
+    customers and staff, and keys their lines.
+    """
+    src, root = _src(spark, source_dir), new_run_dir(spark, "late")
+    recent = F.lit("2023-01-01").cast("timestamp_ntz")
+    dates = {"aw_order_header": F.col("OrderDate"), "nw_orders": F.col("OrderDate"), "ac_sales_order": parse_export_timestamp("order_date")}
+    late = {name: F.coalesce(date >= recent, F.lit(False)) for name, date in dates.items()}
+    master = {"nw_products": F.lit(True), "flat_customer": F.col("Source") == "NW", "flat_employee": F.col("Source") == "NW"}
+    for second in (False, True):
+        tables = {name: getattr(src, name).filter(late[name] == second) for name in late}
+        tables |= {name: getattr(src, name).filter(of_nw == second) for name, of_nw in master.items()}
+        wh = StarWarehouse(spark, source_dir, root, tables=tables)
+        wh.load()
+        # Tables derived from the fact belong to one version of it, and are built anew for the next.
+        details = wh.table("order_details")
+        wh.derived("customer_features", lambda: S.customer_features(details))
+        wh.derived("monthly_product_features", lambda: D.monthly_product_features(details))
+    names = {"product": "product_name", "customer": "customer_company_name", "employee": "employee_country"}
+    for table, name in names.items():
+        details = details.join(bounded(wh.table(table).select(f"{table}_sk", name)), f"{table}_sk", "left")
+    return details.select("order_details_sk", "source", "order_id", "order_date", "shipping_date", "product_quantity", "product_listprice",
+                          "product_productid", "customer_id", "employee_employeeid", "product_sk", "customer_sk", "employee_sk",
+                          "product_name", F.col("customer_company_name").alias("company_name"), "employee_country")
+
+
+def customer_contacts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CU.customer_contacts(files.aw_customer_sources(_src(spark, source_dir)))
+
+
+def dim_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = TableStore(spark, new_run_dir(spark, "customer"))
+    CU.load_dim_customer(store, files.all_customers(_src(spark, source_dir)))
+    return store.read("customer")
+
+
+def load_dim_customer_rerun_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the customers twice into one table; report the second run."""
+    store = TableStore(spark, new_run_dir(spark, "customer-rerun"))
+    customers = files.all_customers(_src(spark, source_dir))
+    CU.load_dim_customer(store, customers)
+    inserted, skipped = CU.load_dim_customer(store, customers)
+    return spark.createDataFrame([("customer", inserted, skipped, store.read("customer").count())],
+                                 "table_name string, inserted bigint, skipped bigint, rows bigint")
+
+
+def employee_geography_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return EM.employee_geography(files.staff_sources(_src(spark, source_dir)))
+
+
+def _loaded_staff(spark: SparkSession, source_dir: str) -> TableStore:
+    store = TableStore(spark, new_run_dir(spark, "employee"))
+    EM.load_dim_employee(store, EM.conformed_employees(files.staff_sources(_src(spark, source_dir))))
+    return store
+
+
+def dim_employee_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _loaded_staff(spark, source_dir).read("employee")
+
+
+def refused_employees_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _loaded_staff(spark, source_dir).read("employee_rejects")
+
+
+def dim_date_with_staff_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    order_dates = loaded_warehouse(spark, source_dir).table("date_table")
+    staff = EM.accepted_employees(EM.conformed_employees(files.staff_sources(_src(spark, source_dir))))
+    return EM.dates_with_staff(order_dates, staff)
+
+
+def dashboard_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All totals behind the dashboard, from the tables of a stored star warehouse."""
+    wh = loaded_star(spark, source_dir)
+    return cube.dashboard_cube(wh.table("order_details"), wh.table("product"), wh.table("employee"))
+
+
+def account_for_order_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return accounting.account_for_order_lines(_src(spark, source_dir))
+
+
+def customer_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.customer_sales(_star(spark, source_dir)[0], people.customers_on_file(_src(spark, source_dir)))
+
+
+def staff_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    staff = people.accepted_staff(people.staff_on_file(_src(spark, source_dir)))
+    return sales.staff_sales(_star(spark, source_dir)[0], staff)
+
+
+def customer_cohorts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.customer_cohorts(_star(spark, source_dir)[0])
+
+
+def bought_together_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return B.bought_together(*_star(spark, source_dir))
+
+
+def demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = loaded_warehouse(spark, source_dir)
+    monthly = wh.derived("monthly_quantities", lambda: forecast.monthly_quantities(wh.table("order_details")))
+    return forecast.demand_forecast(monthly, FORECAST_YEAR)
+
+
 # Streaming -----------------------------------------------------------------
 
 def stream_top_products_job(spark: SparkSession, source_dir: str) -> DataFrame:

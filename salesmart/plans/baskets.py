@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import bounded
-from salesmart.operators.ranking import rank_in_order
+from salesmart.operators.ranking import rank_in_order, top_k_per_group
 
 MIN_SUPPORT = 0.02
 MIN_LIFT = 1.0
@@ -99,3 +99,38 @@ def association_rules(itemsets: DataFrame, baskets_total: int, min_lift: float =
     order = [F.col("confidence").desc(), F.col("lift").desc(),
              F.array_join("antecedents", "\u0001").asc(), F.array_join("consequents", "\u0001").asc()]
     return rank_in_order(out, order)
+
+
+TOGETHER = 5
+
+
+def bought_together(lines: DataFrame, product: DataFrame, best: int = TOGETHER) -> DataFrame:
+    """For each product, the ``best`` products most often in the same order, with confidence and lift.
+
+    Counts are sparse: only pairs that occur are there, each counted once for
+    both directions and added up map-side, so a product in a tenth of all
+    orders is no hot key. No support limit applies. Pairs that occur less often
+    together than chance allows (lift below 1) are left out, and that test and
+    the order of the results use whole numbers.
+    """
+    items = lines.filter("product_productid IS NOT NULL").select("source", "order_id", F.col("product_productid").alias("id"))
+    baskets = items.groupBy("source", "order_id").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    singles = baskets.select("source", F.explode("ids").alias("id")).groupBy("source", "id").count()
+    total = baskets.groupBy("source").agg(F.count(F.lit(1)).alias("baskets"))
+    after = F.explode(F.expr("slice(ids, at + 2, size(ids))"))
+    pairs = (baskets.filter(F.size("ids") > 1).select("source", "ids", F.posexplode("ids").alias("at", "a"))
+             .select("source", "a", after.alias("b")).groupBy("source", "a", "b").agg(F.count(F.lit(1)).alias("both")))
+    both_ways = pairs.unionByName(pairs.select("source", F.col("b").alias("a"), F.col("a").alias("b"), "both"))
+    with_a = bounded(singles.select("source", F.col("id").alias("a"), F.col("count").alias("n_a")))
+    with_b = bounded(singles.select("source", F.col("id").alias("b"), F.col("count").alias("n_b")))
+    whole = {c: F.col(c).cast("decimal(19,0)") for c in ("both", "baskets", "n_a", "n_b")}
+    counted = (both_ways.join(with_a, ["source", "a"]).join(with_b, ["source", "b"]).join(F.broadcast(total), "source")
+               .filter(whole["both"] * whole["baskets"] >= whole["n_a"] * whole["n_b"]))
+    # For one product, a pair has more confidence the more often it occurs, and more lift the rarer the other product is.
+    ranked = top_k_per_group(counted, ["source", "a"], [F.desc("both"), F.asc("n_b"), F.asc("b")], best, rank="position")
+    confidence = F.col("both") / F.col("n_a")
+    names = bounded(product.select(F.col("product_source").alias("source"), F.col("product_productid").alias("id"), "product_name"))
+    return (ranked.join(names.withColumnRenamed("id", "a"), ["source", "a"], "left")
+            .join(names.select("source", F.col("id").alias("b"), F.col("product_name").alias("other_name")), ["source", "b"], "left")
+            .select("source", F.col("a").alias("productid"), "position", "product_name", F.col("b").alias("other_productid"), "other_name", "both",
+                    confidence.alias("confidence"), (confidence / (F.col("n_b") / F.col("baskets"))).alias("lift")))

@@ -14,6 +14,10 @@ tables as one uninterrupted run:
    after the largest ``order_details_sk`` and given their product's
    ``product_sk``, written as parts of the same names. Earlier parts with
    lines whose product has arrived since are revised.
+
+Two small tables say what each part of the fact holds: the range of its order
+ids (``order_ranges``) and the natural ids that had no dimension row
+(``open_keys``). A load reads only the parts that these concern.
 """
 
 from __future__ import annotations
@@ -21,13 +25,16 @@ from __future__ import annotations
 import hashlib
 import threading
 import uuid
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_parts
 from salesmart.operators.joins import bounded
-from salesmart.operators.keys import max_key, number_written_rows
+from salesmart.operators.keys import number_written_rows
 from salesmart.plans.orders import all_order_lines, all_refused_lines
 from salesmart.plans.products import LoadCounts, load_dim_product
 from salesmart.schemas import ORDER_LINE_COLUMNS
@@ -36,13 +43,26 @@ from salesmart.sources.extracts import Extracts
 from salesmart.sources.store import TableStore, next_revision, unrevised
 
 ORDER_KEY = ["source", "order_id"]
-ORDER_DETAIL_COLUMNS = ["order_details_sk", *ORDER_LINE_COLUMNS, "product_sk"]
 
 
 def new_load_part() -> str:
     return f"load={uuid.uuid4().hex[:16]}"
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A dimension that the fact points to: a line gets ``sk`` of the row with its source and natural id."""
+
+    table: str
+    sk: str
+    source: str
+    natural: str
+    id_of_line: Callable[[], Column]
+
+
+PRODUCT = Lookup("product", "product_sk", "product_source", "product_productid", lambda: F.col("product_productid"))
+
+
 def append_new_orders(store: TableStore, table: str, lines: DataFrame, part: str | None = None,
                       observation: Observation | None = None) -> DataFrame:
     """Write lines of orders whose (source, order id) is not yet in ``table`` as a new part.
@@ -52,8 +72,14 @@ def append_new_orders(store: TableStore, table: str, lines: DataFrame, part: str
     as written. With ``observation``, the number of skipped lines is
     gathered as ``skipped`` during the same write, without another pass.
     """
-    if store.exists(table):
-        loaded = store.read(table).select(*ORDER_KEY).distinct()
+    loaded = store.read(table).select(*ORDER_KEY).distinct() if store.exists(table) else None
+    return append_unless_loaded(store, table, lines, loaded, part, observation)
+
+
+def append_unless_loaded(store: TableStore, table: str, lines: DataFrame, loaded: DataFrame | None,
+                         part: str | None = None, observation: Observation | None = None) -> DataFrame:
+    """Write the lines whose order is not among ``loaded`` as a new part; see :func:`append_new_orders`."""
+    if loaded is not None:
         if observation is None:
             lines = lines.join(loaded, ORDER_KEY, "left_anti")
         else:
@@ -65,16 +91,51 @@ def append_new_orders(store: TableStore, table: str, lines: DataFrame, part: str
     return store.write_part(lines, table, part or new_load_part())
 
 
-def resolve_product_keys(lines: DataFrame, product: DataFrame) -> DataFrame:
-    """Add ``product_sk``: the key of the product with the line's source and id.
+def order_ranges(store: TableStore) -> list[Row]:
+    """For each part of ``order_lines`` and source: the range of order ids, and the number of lines.
 
-    The dimension side is one row per product; it is broadcast when its
-    checked size allows, so the hot product's lines never meet in one task.
+    These are a few rows for each load. A part without its rows, because a
+    load stopped there, gets them now.
     """
-    keys = product.select(F.col("product_source").alias("source"),
-                          F.col("product_productid").alias("product_productid"),
-                          "product_sk")
-    return lines.join(bounded(keys), ["source", "product_productid"], "left")
+    known = set(store.parts("order_ranges"))
+    for part in store.parts("order_lines"):
+        if part not in known:
+            lines = store.read_part("order_lines", part)
+            store.write_part(lines.groupBy("source").agg(F.min("order_id").alias("first_id"), F.max("order_id").alias("last_id"),
+                                                         F.count(F.lit(1)).alias("lines"))
+                             .select(F.lit(part).alias("part"), "source", "first_id", "last_id", "lines").coalesce(1), "order_ranges", part)
+    return store.read("order_ranges").collect() if store.exists("order_ranges") else []
+
+
+def loaded_orders(store: TableStore, src: Extracts) -> DataFrame | None:
+    """Keys of loaded orders within the id ranges that ``src`` delivers; None if no part of the fact reaches into them."""
+    ids = {"AW": src.aw_order_header.select(F.col("SalesOrderID").alias("id")), "NW": src.nw_orders.select(F.col("OrderID").alias("id")),
+           "AC": src.ac_sales_order.select("id")}
+    ranges = [df.agg(F.lit(source).alias("source"), F.min("id").alias("low"), F.max("id").alias("high")) for source, df in ids.items()]
+    arriving = {r.source: r for r in ranges[0].unionByName(ranges[1]).unionByName(ranges[2]).collect() if r.low is not None}
+    parts = sorted({r.part for r in order_ranges(store) if r.source in arriving
+                    and r.first_id <= arriving[r.source].high and r.last_id >= arriving[r.source].low})
+    if not parts:
+        return None
+    within = F.lit(False)
+    for source, r in arriving.items():
+        within = within | ((F.col("source") == source) & F.col("order_id").between(r.low, r.high))
+    return store.read("order_lines", parts).filter(within).select(*ORDER_KEY).distinct()
+
+
+def resolve_keys(lines: DataFrame, store: TableStore, lookups: Sequence[Lookup]) -> DataFrame:
+    """Add the key of each dimension's row with the line's source and id; a key that a line has already stays.
+
+    A dimension has one row per natural id; it is broadcast when its checked
+    size allows, so the lines of a hot product never meet in one task.
+    """
+    for lookup in lookups:
+        keys = store.read(lookup.table).select(F.col(lookup.source).alias("_source"), F.col(lookup.natural).alias("_id"),
+                                               F.col(lookup.sk).alias("_sk"))
+        known = F.col(lookup.sk) if lookup.sk in lines.columns else F.lit(None)
+        match = (F.col("source") == F.col("_source")) & (lookup.id_of_line() == F.col("_id"))
+        lines = lines.join(bounded(keys), match, "left").withColumn(lookup.sk, F.coalesce(known, "_sk")).drop("_source", "_id", "_sk")
+    return lines
 
 
 def parts_to_key(store: TableStore) -> list[str]:
@@ -83,52 +144,71 @@ def parts_to_key(store: TableStore) -> list[str]:
     return [p for p in store.parts("order_lines") if p not in done]
 
 
-def key_late_products(store: TableStore) -> list[str]:
-    """Key lines that were loaded before their product; return the parts that this revised.
+def _write_keyed(store: TableStore, lines: DataFrame, part: str, lookups: Sequence[Lookup]) -> None:
+    """Write a part of ``order_details``.
 
-    One scan over the lines without a key tells which parts are concerned.
-    Only those are written again, and each line keeps its ``order_details_sk``.
+    Sorting each task's rows by order date (no shuffle) gives every Parquet
+    row group a narrow date range, so date-range filters skip row groups.
+    """
+    columns = ["order_details_sk", *ORDER_LINE_COLUMNS, *(lookup.sk for lookup in lookups)]
+    store.write_part(resolve_keys(lines, store, lookups).select(*columns).sortWithinPartitions("order_date"), "order_details", part)
+
+
+def open_keys(store: TableStore, lookups: Sequence[Lookup]) -> DataFrame:
+    """For each part of ``order_details``: the natural ids on its lines that had no dimension row when it was written."""
+    known = set(store.parts("open_keys"))
+    for part in store.parts("order_details"):
+        if part not in known:
+            ids = F.array(*[F.when(F.col(k.sk).isNull() & k.id_of_line().isNotNull(), F.struct(
+                F.lit(k.table).alias("table_name"), "source", k.id_of_line().cast("string").alias("id"))) for k in lookups])
+            missing = store.read_part("order_details", part).select(F.explode(F.array_compact(ids)).alias("k")).distinct()
+            store.write_part(missing.select(F.lit(part).alias("part"), "k.*"), "open_keys", part)
+    return store.read_or_empty("open_keys")
+
+
+def key_late_rows(store: TableStore, lookups: Sequence[Lookup]) -> list[str]:
+    """Key lines that were loaded before their product, customer or employee; return the parts that this revised.
+
+    ``open_keys`` tells which parts are concerned. Only those are read and
+    written again, and each line keeps its ``order_details_sk`` and the keys it has.
     """
     if not store.exists("order_details"):
         return []
-    product = store.read("product")
-    part = F.regexp_extract(F.input_file_name(), "/([^/=]+=[^/]+)/[^/]+$", 1)
-    open_lines = store.read("order_details").filter("product_sk is null").select("source", "product_productid", part.alias("part"))
-    late = resolve_product_keys(open_lines, product).filter("product_sk is not null").select("part").distinct()
+    missing = open_keys(store, lookups)
+    late = None
+    for lookup in lookups:
+        rows = store.read(lookup.table).select(F.col(lookup.source).alias("source"), F.col(lookup.natural).cast("string").alias("id"))
+        found = missing.filter(F.col("table_name") == lookup.table).join(rows, ["source", "id"], "left_semi").select("part")
+        late = found if late is None else late.unionByName(found)
     revised = []
-    for name in sorted(r.part for r in late.collect()):
-        lines = store.read_part("order_details", name).withColumnRenamed("product_sk", "known_sk")
-        keyed = resolve_product_keys(lines, product).withColumn("product_sk", F.coalesce("known_sk", "product_sk"))
-        revised.append(next_revision(name))
-        store.write_part(keyed.select(*ORDER_DETAIL_COLUMNS).sortWithinPartitions("order_date"), "order_details", revised[-1])
+    for part in sorted(r.part for r in late.distinct().collect()):
+        revised.append(next_revision(part))
+        _write_keyed(store, store.read_part("order_details", part), revised[-1], lookups)
+    open_keys(store, lookups)
     return revised
 
 
-def key_new_lines(store: TableStore) -> int:
+def key_new_lines(store: TableStore, lookups: Sequence[Lookup]) -> int:
     """Key every committed part of ``order_lines`` that ``order_details`` lacks.
 
-    Only the new parts are read. Each is numbered after the largest
-    ``order_details_sk`` so far, given its product keys and written as the
-    same-named part of ``order_details``; a part whose write did not commit
-    is simply keyed again on the next run.
+    Only the new parts are read. Each is numbered after the lines of all
+    parts before it, given its dimension keys and written as the same-named
+    part of ``order_details``; a part whose write did not commit is simply
+    keyed again on the next run.
     """
     todo = parts_to_key(store)
     if not todo:
         return 0
-    start = max_key(store.read("order_details"), "order_details_sk") if store.exists("order_details") else 0
-    product = store.read("product")
-    inserted = 0
+    lines = Counter()
+    for r in order_ranges(store):
+        lines[r.part] += r.lines
+    start = sum(n for part, n in lines.items() if part not in todo)
     for part in todo:
-        batch = store.read_part("order_lines", part)
-        rows = batch.count()
-        # Sorting each task's rows by order date (no shuffle) gives every Parquet
-        # row group a narrow date range, so date-range filters skip row groups.
-        keyed = (resolve_product_keys(number_written_rows(batch, "order_details_sk", start=start), product)
-                 .select(*ORDER_DETAIL_COLUMNS).sortWithinPartitions("order_date"))
-        store.write_part(keyed, "order_details", part)
-        start += rows
-        inserted += rows
-    return inserted
+        numbered = number_written_rows(store.read_part("order_lines", part), "order_details_sk", start=start)
+        _write_keyed(store, numbered, part, lookups)
+        start += lines[part]
+    open_keys(store, lookups)
+    return sum(lines[part] for part in todo)
 
 
 def observed_dates(lines: DataFrame) -> DataFrame:
@@ -151,11 +231,15 @@ def load_dim_date(store: TableStore, lines: DataFrame) -> int:
 class Warehouse:
     """A warehouse (set of written tables) loaded from one extract folder."""
 
+    #: The dimensions that the fact points to.
+    lookups: Sequence[Lookup] = (PRODUCT,)
+
     def __init__(self, spark: SparkSession, source_dir: str, root: str, formats: dict | None = None,
                  tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.src = Extracts(spark, source_dir, formats or {}, tables or {})
-        self.store = TableStore(spark, root)
+        more = ", ".join(f"{lookup.sk} BIGINT" for lookup in self.lookups if lookup is not PRODUCT)
+        self.store = TableStore(spark, root, {"order_details": more})
 
     def load_products(self) -> LoadCounts:
         return load_dim_product(self.store, self.src)
@@ -169,7 +253,8 @@ class Warehouse:
         rejected = self.store.insert_absent(all_refused_lines(self.src), "order_rejects",
                                             ["order_id", "line_id", "product_productid", "reason"])
         seen = Observation("order_lines")
-        appended = append_new_orders(self.store, "order_lines", all_order_lines(self.src), observation=seen)
+        appended = append_unless_loaded(self.store, "order_lines", all_order_lines(self.src), loaded_orders(self.store, self.src),
+                                        observation=seen)
         return LoadCounts("order_lines", appended.count(), int(seen.get["skipped"]), rejected.count())
 
     def load_dates(self) -> LoadCounts:
@@ -179,8 +264,8 @@ class Warehouse:
         return LoadCounts("date_table", inserted, 0, 0)
 
     def load_order_details(self) -> LoadCounts:
-        key_late_products(self.store)
-        return LoadCounts("order_details", key_new_lines(self.store), 0, 0)
+        key_late_rows(self.store, self.lookups)
+        return LoadCounts("order_details", key_new_lines(self.store, self.lookups), 0, 0)
 
     def load_dimensions(self) -> list[LoadCounts]:
         """Products and dates. The dates come from the new order lines, which are conformed and written first."""
@@ -219,26 +304,28 @@ class Warehouse:
             rows, "table_name string, rows bigint, inserted bigint, skipped bigint, rejected bigint")
 
 
-_LOADED: dict[tuple[str, str], Warehouse] = {}
+_LOADED: dict[tuple, Warehouse] = {}
 _LOCK = threading.RLock()
 
 
-def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse of ``source_dir``, loaded once per Spark application.
+def shared_warehouse(spark: SparkSession, source_dir: str, kind: type[Warehouse], tables: list[str]) -> Warehouse:
+    """The warehouse of ``source_dir``, loaded once per Spark application into a new folder under the checkpoint root.
 
-    Reports and mining jobs read the loaded tables; the first call in an
-    application runs the load into a new folder under the checkpoint root.
-    A folder that is a loaded warehouse itself is read as it stands.
+    A folder that holds the ``tables`` of a loaded warehouse is read as it stands.
     """
-    stored = Warehouse(spark, source_dir, source_dir)
-    if stored.store.exists("order_details") and stored.store.exists("product"):
+    stored = kind(spark, source_dir, source_dir)
+    if all(stored.store.exists(name) for name in tables):
         return stored
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), kind)
     with _LOCK:
         wh = _LOADED.get(key)
         if wh is None:
-            wh = Warehouse(spark, source_dir, new_run_dir(spark, "warehouse"))
+            wh = kind(spark, source_dir, new_run_dir(spark, "warehouse"))
             wh.load()
             _LOADED[key] = wh
         return wh
 
+
+def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse that reports and mining jobs read; see :func:`shared_warehouse`."""
+    return shared_warehouse(spark, source_dir, Warehouse, ["order_details", "product"])

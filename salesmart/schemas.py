@@ -42,6 +42,16 @@ SOURCE_DDL = {
     "ac_sales_order": "id BIGINT, cust_id BIGINT, order_date STRING, fin_code_id STRING, "
                       "region STRING, sales_rep BIGINT",
     "ac_sales_order_item": "id BIGINT, line_id BIGINT, prod_id BIGINT, quantity BIGINT, ship_date STRING",
+    # Customers and staff: AW keeps contacts and staff in one table; NW and AC share one file of each kind.
+    "aw_customer": "CustomerID BIGINT, PersonID BIGINT, StoreID BIGINT, StoreName STRING, SalesPersonID BIGINT",
+    "aw_person": "BusinessEntityID BIGINT, IsEmployee BOOLEAN, JobTitle STRING, Gender STRING, BirthDate TIMESTAMP_NTZ, "
+                 "HireDate TIMESTAMP_NTZ, PhoneNumbers ARRAY<STRING>, Addresses ARRAY<STRUCT<AddressID: BIGINT, "
+                 "AddressLine1: STRING, City: STRING, PostalCode: STRING, StateProvinceCode: STRING, "
+                 "CountryRegionCode: STRING>>",
+    "flat_customer": "CustomerID STRING, Source STRING, CompanyName STRING, Address STRING, City STRING, "
+                     "PostalCode STRING, Country STRING, Phone STRING",
+    "flat_employee": "EmployeeID BIGINT, Source STRING, Title STRING, Gender STRING, BirthDate TIMESTAMP_NTZ, "
+                     "HireDate TIMESTAMP_NTZ, City STRING, Region STRING, Country STRING",
 }
 
 WAREHOUSE_DDL = {
@@ -59,6 +69,9 @@ WAREHOUSE_DDL = {
                      "product_listprice DECIMAL(19,4), order_date TIMESTAMP_NTZ, "
                      "shipping_date TIMESTAMP_NTZ, product_productid BIGINT, employee_employeeid BIGINT, "
                      "customer_id STRING, source STRING, product_sk BIGINT",
+    # What each part of the fact holds, so that a load reads only parts that it concerns.
+    "order_ranges": "part STRING, source STRING, first_id BIGINT, last_id BIGINT, lines BIGINT",
+    "open_keys": "part STRING, table_name STRING, source STRING, id STRING",
     "date_table": "DATE_date DATE, DATE_year_nr INT, DATE_month_nr INT, DATE_day_nr INT",
     "customer": "customer_sk BIGINT, customer_id STRING, customer_company_name STRING, "
                 "customer_address STRING, customer_city STRING, customer_zip STRING, customer_phone STRING, "
@@ -84,5 +97,5 @@ def source_schema(name: str) -> StructType:
     return StructType.fromDDL(SOURCE_DDL[name])
 
 
-def warehouse_schema(name: str) -> StructType:
-    return StructType.fromDDL(WAREHOUSE_DDL[name])
+def warehouse_schema(name: str, more: str | None = None) -> StructType:
+    return StructType.fromDDL(", ".join([WAREHOUSE_DDL[name], *([more] if more else [])]))

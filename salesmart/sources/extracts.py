@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.schemas import source_schema
+from salesmart.schemas import SOURCE_DDL, source_schema
 
 
 # How exported CSV files mark NULL and keep text exact: a header row, NULL as \N
@@ -52,7 +52,7 @@ class Extracts:
     tables: dict[str, DataFrame] = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith(("aw_", "nw_", "ac_")):
+        if name in SOURCE_DDL:
             if name in self.tables:
                 return self.tables[name]
             return read_source(self.spark, self.root, name, self.formats.get(name, "parquet"))

@@ -34,9 +34,12 @@ def next_revision(part: str) -> str:
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """``columns`` names more columns (as DDL) that some tables of this store have, after their declared ones."""
+
+    def __init__(self, spark: SparkSession, root: str, columns: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.columns = columns or {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -71,7 +74,7 @@ class TableStore:
 
     def _declared(self, reader, name: str):
         try:
-            schema = warehouse_schema(name)
+            schema = warehouse_schema(name, self.columns.get(name))
         except KeyError:
             return reader, None
         return reader.schema(schema), schema.fieldNames()

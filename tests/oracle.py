@@ -11,7 +11,8 @@ import duckdb
 
 SOURCE_TABLES = ["aw_subcategory", "aw_product", "aw_inventory", "aw_order_header", "aw_order_detail",
                  "nw_categories", "nw_products", "nw_orders", "nw_order_details", "ac_product",
-                 "ac_sales_order", "ac_sales_order_item"]
+                 "ac_sales_order", "ac_sales_order_item",
+                 "aw_customer", "aw_person", "flat_customer", "flat_employee"]
 
 
 def data_dir(name: str) -> str:

@@ -17,4 +17,5 @@ def test_job_matches_statement(spark, name, folder):
 
 
 def test_every_statement_has_a_job():
-    assert set(available()) - set(NAMES) <= {"order_lines", "products"}
+    shared = {"order_lines", "products", "customers", "customer_lines", "staff", "items", "product_baskets", "pairs"}
+    assert set(available()) - set(NAMES) <= shared
