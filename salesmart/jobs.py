@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans import accounting, cube, forecast, people, sales
+from salesmart.plans import accounting, cube, forecast, people, profit, sales
 from salesmart.plans import baskets as B
 from salesmart.plans import customers as CU
 from salesmart.plans import demand as D
@@ -165,7 +165,10 @@ def resume_warehouse_load_job(spark: SparkSession, source_dir: str) -> DataFrame
 # Reports -------------------------------------------------------------------
 
 def sales_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.sales_lines(*_star(spark, source_dir))
+    wh = loaded_warehouse(spark, source_dir)
+    details = wh.table("order_details")
+    totals = wh.derived("product_totals", lambda: R.totals_per_id(R.product_line_stats(details)))
+    return R.sales_lines(details, wh.table("product"), totals)
 
 
 def top_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -490,6 +493,14 @@ def bought_together_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.bought_together(*_star(spark, source_dir))
 
 
+def order_backlog_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.order_backlog(_star(spark, source_dir)[0])
+
+
+def product_profit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profit.product_profit(_src(spark, source_dir), _star(spark, source_dir)[1])
+
+
 def demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = loaded_warehouse(spark, source_dir)
     monthly = wh.derived("monthly_quantities", lambda: forecast.monthly_quantities(wh.table("order_details")))
@@ -499,10 +510,8 @@ def demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # Streaming -----------------------------------------------------------------
 
 def stream_top_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keep the top-ten report current from the keyed fact read as a stream."""
-    wh = loaded_warehouse(spark, source_dir)
-    return stream.top_products_job(spark, wh.store.path("order_details"), wh.table("product"),
-                                   new_run_dir(spark, "stream-top"))
+    """Keep the top-ten report current from the order lines read as a stream."""
+    return stream.top_products_job(spark, loaded_warehouse(spark, source_dir).store, new_run_dir(spark, "stream-top"))
 
 
 def stream_fact_append_job(spark: SparkSession, source_dir: str) -> DataFrame:

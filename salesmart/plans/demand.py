@@ -46,11 +46,11 @@ def target_correlation(features: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n"), F.stddev_samp(y).alias("sy")]
     for c in cols:
         x = F.col(c).cast("double")
-        aggs += [F.corr(x, y).alias(f"r_{c}"), F.stddev_samp(x).alias(f"s_{c}")]
+        aggs += [F.covar_samp(x, y).alias(f"v_{c}"), F.stddev_samp(x).alias(f"s_{c}")]
     one = features.agg(*aggs)
     defined = (F.col("n") >= 2) & (F.col("sy") > 0)
     guarded = [F.when(defined & (F.col(f"s_{c}") > 0),
-                      F.lit(1.0) if c == TARGET else F.col(f"r_{c}")).alias(c) for c in cols]
+                      F.lit(1.0) if c == TARGET else F.col(f"v_{c}") / (F.col(f"s_{c}") * F.col("sy"))).alias(c) for c in cols]
     stacked = ", ".join(f"'{c}', `{c}`" for c in cols)
     return one.select(*guarded).select(F.expr(f"stack({len(cols)}, {stacked}) AS (feature, correlation)"))
 

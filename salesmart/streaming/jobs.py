@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.operators.joins import bounded
 from salesmart.plans.orders import order_lines_aw
 from salesmart.plans.reports import product_line_stats, top_products_from_stats
-from salesmart.plans.warehouse import observed_dates
+from salesmart.plans.warehouse import PRODUCT, observed_dates, resolve_keys
 from salesmart.schemas import source_schema, warehouse_schema
 from salesmart.sources.store import TableStore
 
@@ -111,30 +111,43 @@ def date_dimension_job(spark: SparkSession, lines_folder: str, root: str,
     return store.read_or_empty("date_table")
 
 
-# Top-ten report from arriving keyed fact lines ----------------------------------
+# Top-ten report from arriving order lines ---------------------------------------
+
+PRODUCT_STATS = ("source string, product_productid bigint, n_lines bigint, quantity bigint, price_max decimal(19,4), "
+                 "price_min decimal(19,4), batch bigint")
+
 
 def start_product_stats(lines: DataFrame, store: TableStore, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Keep per-(product key, product id) line statistics in ``product_stats``.
+    """Keep line statistics of each source's products in ``product_stats``.
 
     A streaming aggregation holds the statistics in Spark's checkpointed
     state (one row per product, so the state stays small). Each micro-batch
-    rewrites the complete statistics table, so a replay writes the same
-    snapshot again.
+    writes the products that it changed as a part of its own, so a replay
+    writes the same part again and readers never find the table missing.
     """
-    stats = product_line_stats(lines)
+    stats = product_line_stats(lines.withColumn("product_sk", F.lit(None).cast("bigint")), [F.col("source")]).drop("product_sk")
+
+    def batch(changed: DataFrame, batch_id: int) -> None:
+        store.write_part(changed.withColumn("batch", F.lit(batch_id).cast("bigint")), "product_stats", f"batch={batch_id}")
+
+    return _start(stats, checkpoint, batch, mode="update", available_now=available_now)
 
-    def batch(snapshot: DataFrame, batch_id: int) -> None:
-        store.overwrite(snapshot, "product_stats")
 
-    return _start(stats, checkpoint, batch, mode="complete", available_now=available_now)
+def latest_product_stats(store: TableStore, warehouse: TableStore) -> DataFrame:
+    """The newest statistics of each product, with the key that the product has by now."""
+    stats = store.read_or_empty("product_stats", PRODUCT_STATS)
+    newest = F.max(F.struct("batch", "n_lines", "quantity", "price_max", "price_min")).alias("newest")
+    return resolve_keys(stats.groupBy("source", "product_productid").agg(newest).select("source", "product_productid", "newest.*"), warehouse, [PRODUCT])
 
 
-def top_products_job(spark: SparkSession, lines_folder: str, product: DataFrame, root: str,
+def top_products_job(spark: SparkSession, warehouse: TableStore, root: str,
                      files_per_batch: int | None = None) -> DataFrame:
+    """The top-ten report from the warehouse's order lines, read as a stream.
+
+    Parts of ``order_lines`` are never revised, so each line is read once.
+    """
     store = TableStore(spark, root)
-    lines = read_landing(spark, lines_folder, warehouse_schema("order_details"), files_per_batch, "*.parquet")
+    lines = read_landing(spark, warehouse.path("order_lines"), warehouse_schema("order_lines"), files_per_batch, "*.parquet")
     start_product_stats(lines, store, f"{root}/_checkpoints/product_stats").awaitTermination()
-    return top_products_from_stats(store.read("product_stats"), product)
-
-
+    return top_products_from_stats(latest_product_stats(store, warehouse), warehouse.read("product"))

@@ -17,5 +17,6 @@ def test_job_matches_statement(spark, name, folder):
 
 
 def test_every_statement_has_a_job():
-    shared = {"order_lines", "products", "customers", "customer_lines", "staff", "items", "product_baskets", "pairs"}
+    shared = {"order_lines", "products", "customers", "customer_lines", "staff", "items", "product_baskets", "pairs",
+              "dated_lines", "discounts"}
     assert set(available()) - set(NAMES) <= shared

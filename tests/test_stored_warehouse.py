@@ -64,3 +64,8 @@ def test_reports_read_a_stored_warehouse_as_it_stands(spark, loads):
     report = jobs.top_products_job(spark, warehouse.store.root).collect()
     assert normalised(report) == normalised(jobs.top_products_job(spark, data_dir("sf0.001")).collect())
     assert warehouse.store.parts("order_details") == parts
+
+
+def test_the_stream_counts_lines_of_revised_parts_once(spark, loads):
+    root = loads[2].store.root
+    assert normalised(jobs.stream_top_products_job(spark, root).collect()) == normalised(jobs.top_products_job(spark, root).collect())

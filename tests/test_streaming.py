@@ -25,12 +25,12 @@ def test_top_products_stream_survives_restart(spark):
     landing = new_run_dir(spark, "test-landing")
     store = TableStore(spark, new_run_dir(spark, "test-stream-out"))
     ckpt = f"{store.root}/_ckpt"
-    schema = warehouse_schema("order_details")
+    schema = warehouse_schema("order_lines")
     _land(lines.filter(F.col("order_date") < "2022-01-01"), landing, 3, "order_details_sk")
     stream.start_product_stats(stream.read_landing(spark, landing, schema, 1), store, ckpt).awaitTermination()
     _land(lines.filter(F.col("order_date") >= "2022-01-01"), landing, 2, "order_details_sk")
     stream.start_product_stats(stream.read_landing(spark, landing, schema, 2), store, ckpt).awaitTermination()
-    got = R.top_products_from_stats(store.read("product_stats"), product).collect()
+    got = R.top_products_from_stats(stream.latest_product_stats(store, wh.store), product).collect()
     assert normalised(got) == normalised(R.top_products(lines, product).collect())
 
 
