@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.language import id_fold
@@ -25,8 +25,8 @@ from salesmart.llm.textblocks import NO_LETTER, Block, blocks, mix, powers
 BEGINNINGS = (4, 5, 6)
 #: Cells of a table that tells at once that a feature has no weight.
 CELLS = 1 << 18
-#: Training takes at most this many labelled documents, drawn by hash, of at most so many characters.
-TRAIN_DOCS, TRAIN_CHARS = 8000, 20_000
+#: Training takes at most this many labelled documents, drawn by the hash of their text, and this many bytes of text in all.
+TRAIN_DOCS, TRAIN_BYTES = 8000, 16 << 20
 #: A line is tagged as one sequence, and longer ones in pieces of this many tokens.
 SEQUENCE = 512
 EPOCHS, RATE = 40, 0.5
@@ -222,7 +222,7 @@ def _any_of(features: np.ndarray, names: np.ndarray) -> np.ndarray:
 
 def train_toxicity_field(labelled: DataFrame) -> Field | None:
     """Fit a field to rows of (text, toxic), or none if they don't hold both kinds."""
-    rows = (labelled.filter((F.length("text") <= TRAIN_CHARS) & F.col("toxic").isNotNull()).select("text", "toxic")
+    rows = (labelled.filter(F.col("text").isNotNull() & F.col("toxic").isNotNull()).select("text", "toxic")
             .orderBy(F.xxhash64("text"), "text", "toxic").limit(TRAIN_DOCS).toArrow().combine_chunks())
     if rows.num_rows > 1:  # copies of a text are neighbours, and the last one stays
         rows = rows.filter(pa.chunked_array([pc.fill_null(pc.not_equal(rows["text"][1:], rows["text"][:-1]).combine_chunks(), True),
@@ -300,10 +300,25 @@ def tag_toxicity(docs: DataFrame, field: Field | None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(tag, f"doc_id {kind}, score double, spans {span}")
 
 
+def training_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """text and toxic of the labelled documents (doc_id, text; doc_id, toxic) that a field learns from.
+
+    They are chosen by keys and sizes, each text once however many copies it
+    has. Only the chosen texts are then read: no text is shuffled or sorted.
+    """
+    key, size = F.xxhash64("text").alias("key"), F.octet_length("text").alias("size")
+    known = docs.filter(F.col("text").isNotNull()).select("doc_id", key, size).join(labels.filter(F.col("toxic").isNotNull()), "doc_id")
+    texts = known.groupBy("key", "toxic").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
+    drawn = texts.orderBy("key", "toxic").limit(TRAIN_DOCS)
+    so_far = F.sum("size").over(Window.orderBy("key", "toxic"))
+    chosen = drawn.withColumn("so_far", so_far).filter(F.col("so_far") <= TRAIN_BYTES).select("doc_id", "key", "toxic")
+    return docs.join(F.broadcast(chosen), "doc_id").filter(F.xxhash64("text") == F.col("key")).select("text", "toxic")
+
+
 def field_from_labels(docs: DataFrame, labels: DataFrame) -> Field | None:
     """A field trained on the labelled documents, without the fold that is held out for tests."""
     known = labels.select("doc_id", "toxic").filter(id_fold(4) != 2)
-    return train_toxicity_field(docs.select("doc_id", "text").join(known, "doc_id"))
+    return train_toxicity_field(training_texts(docs.select("doc_id", "text"), known))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -180,6 +180,13 @@ def test_toxic_words_are_learned_from_short_texts_but_not_from_copies(spark):
     assert {i: s >= toxicity.THRESHOLD for i, s in scores.items()} == {0: True, 1: False, 2: False}
 
 
+def test_training_takes_each_labelled_text_once_and_long_ones_too(spark):
+    rows = [(i, "the same text") for i in range(50)] + [(50, "word " * 9000), (51, None), (52, "not labelled"), (53, "label is null"), (54, "toxic one")]
+    labels = [(i, 0) for i in range(52)] + [(53, None), (54, 1)]
+    chosen = toxicity.training_texts(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert sorted((r.text[:13], r.toxic) for r in chosen.collect()) == [("the same text", 0), ("toxic one", 1), ("word word wor", 0)]
+
+
 def test_stages_remove_rows_with_repeated_and_null_ids(spark, tmp_path):
     rng = random.Random(13)
     a, b, c, item = (made_up_text(rng, 40) for _ in range(4))
