@@ -54,28 +54,30 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], budget: float | None, wei
     """
     weights_of = leaves.sparkSession.createDataFrame(
         [(list(path), float(w)) for path, w in weights.items()], "path array<string>, given double")
+
+    def children_at(path: list[str]) -> DataFrame:
+        """The nodes at the end of ``path``. One with weight 0 is left out of the mix: it can take nothing."""
+        sums = leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens"))
+        return sums.join(F.broadcast(weights_of), F.array(*path) == F.col("path"), "left").select(
+            *path, "tokens", F.when(F.col("given") <= 0, 0.0).otherwise(F.col("tokens") * float(max_epochs)).alias("capacity"),
+            F.coalesce("given", F.pow(F.greatest("tokens", F.lit(1)), F.lit(SMOOTHING))).alias("weight"))
+
     nodes = None
     for depth in range(1, len(levels) + 1):
         path = levels[:depth]
-        children = leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens"))
-        children = children.join(F.broadcast(weights_of), F.array(*path) == F.col("path"), "left").select(
-            *path, "tokens", (F.col("tokens") * float(max_epochs)).alias("capacity"),
-            F.coalesce("given", F.pow(F.greatest("tokens", F.lit(1)), F.lit(SMOOTHING))).alias("weight"))
         family = Window.partitionBy(*path[:-1])
-        children = children.withColumn("share", F.col("weight") / F.sum("weight").over(family))
+        children = children_at(path).withColumn("share", F.try_divide("weight", F.sum("weight").over(family)))
         if nodes is not None:
             parents = nodes.select(*path[:-1], F.col("share").alias("above"))
             children = children.join(parents, path[:-1]).withColumn("share", F.col("share") * F.col("above")).drop("above")
         nodes = children
     if budget is None:
-        budget = nodes.agg(F.max(F.col("tokens") / F.col("share"))).first()[0] or 0.0
+        budget = nodes.filter("share > 0").agg(F.max(F.col("tokens") / F.col("share"))).first()[0] or 0.0
     shares = None
     for depth in range(1, len(levels) + 1):
         path = levels[:depth]
-        children = leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens"))
-        children = children.join(F.broadcast(weights_of), F.array(*path) == F.col("path"), "left").select(
-            *path, (F.col("tokens") * float(max_epochs)).alias("capacity"),
-            F.coalesce("given", F.pow(F.greatest("tokens", F.lit(1)), F.lit(SMOOTHING))).alias("weight"))
+        # A node without weight has no capacity either, so it is served first, with nothing.
+        children = children_at(path).drop("tokens").withColumn("weight", F.greatest("weight", F.lit(1e-9)))
         children = children.withColumn("budget", F.lit(float(budget))) if shares is None else children.join(shares, path[:-1])
         shares = _fill(children, path[:-1]).select(*path, "budget")
     return leaves.join(shares, levels)
@@ -88,7 +90,7 @@ def mix_to_weights(docs: DataFrame, levels: dict[str, Column], budget: float | N
 
     ``levels`` names the tree's levels from the root down, each with the
     expression that gives a document's value. ``weights`` maps paths from the
-    root, such as ``("web", "de")``, to weights among siblings.
+    root, such as ``("web", "de")``, to weights among siblings; 0 leaves a node out.
 
     Null values on a level form a node of their own, ``(none)``. A text
     without words costs nothing and is read in each full epoch. Repeated rows

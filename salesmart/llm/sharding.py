@@ -23,10 +23,10 @@ from salesmart.llm.common import packed, stored, unpacked
 ROW_BYTES = 16
 #: Buckets of one dimension's axis, and bins of a node's histogram.
 AXIS_BUCKETS, NODE_BINS = 4096, 65536
-#: Equal texts stay together up to this share of a shard; a larger group is dealt in pieces of PIECE.
-WHOLE_GROUP, PIECE = 1 / 2, 1 / 16
-#: A text counts as heavy from this share of a shard; a cut places the heavy ones first.
-HEAVY = 1 / 64
+#: Equal texts stay together as long as they fit into one shard; a larger group is dealt in pieces of this share of a shard.
+PIECE = 1 / 16
+#: Texts are classed by their share of a shard. A cut places the heaviest class first, and lighter ones make up the difference.
+CLASSES = (1 / 4, 1 / 64)
 #: Rows that are numbered together within a shard.
 SLOT_ROWS = 100_000
 
@@ -43,10 +43,10 @@ def _unit(value: Column) -> Column:
 
 
 def _with_piece(rows: DataFrame, target: float) -> DataFrame:
-    """Number the pieces of texts with so many copies that one shard could not hold them evenly."""
+    """Number the pieces of texts with so many copies that no shard could hold them."""
     groups = rows.groupBy("text_key").agg(F.sum("size").alias("bytes"))
-    # Fewer groups than 1 / WHOLE_GROUP for each shard can be this large, so the table is small.
-    large = groups.filter(F.col("bytes") > target * WHOLE_GROUP).select(
+    # There are fewer groups of this size than shards, so the table is small.
+    large = groups.filter(F.col("bytes") > target).select(
         "text_key", F.ceil(F.col("bytes") / (target * PIECE)).alias("pieces"))
     piece = F.pmod(F.xxhash64("doc_id", F.lit("piece")), F.coalesce("pieces", F.lit(1)))
     return rows.join(F.broadcast(large), "text_key", "left").withColumn("piece", piece).drop("pieces")
@@ -75,34 +75,35 @@ def _axes(points: DataFrame) -> DataFrame:
 def _split_level(points: DataFrame) -> DataFrame:
     """Split every node that still stands for more than one shard."""
     nodes = points.filter("shards > 1").groupBy("first", "shards").agg(
-        F.sum("weight").alias("total"), F.coalesce(F.sum(F.when(F.col("heavy"), F.col("weight"))), F.lit(0)).alias("heavy_total"),
+        *[F.coalesce(F.sum(F.when(F.col("class") <= c, F.col("weight"))), F.lit(0)).alias(f"total_{c}") for c in range(len(CLASSES) + 1)],
         *[f(d).alias(f"{d}_{name}") for d in DIMENSIONS for name, f in (("min", F.min), ("max", F.max))])
     widest = F.greatest(*[F.struct((F.col(f"{d}_max") - F.col(f"{d}_min")).alias("width"), F.lit(d).alias("dimension"),
                                    F.col(f"{d}_min").alias("low")) for d in DIMENSIONS])
-    nodes = nodes.select("first", "shards", "total", "heavy_total", widest.alias("cut_on"))
+    nodes = nodes.select("first", "shards", *[f"total_{c}" for c in range(len(CLASSES) + 1)], widest.alias("cut_on"))
     inside = points.join(F.broadcast(nodes), ["first", "shards"], "left")
     value = F.coalesce(*[F.when(F.col("cut_on.dimension") == d, F.col(d)) for d in DIMENSIONS])
     bin_ = F.when(F.col("cut_on.width") > 0, F.least(F.lit(NODE_BINS - 1), F.floor(
         (value - F.col("cut_on.low")) / F.col("cut_on.width") * NODE_BINS))).otherwise(0).cast("int")
     inside = inside.withColumn("bin", bin_)
     left = F.floor(F.col("shards") / 2)
-    bins = (inside.filter("shards > 1").groupBy("first", "shards", "heavy", "bin").agg(F.sum("weight").alias("weight"))
-            .withColumn("upto", F.sum("weight").over(Window.partitionBy("first", "shards", "heavy").orderBy("bin"))))
+    bins = (inside.filter("shards > 1").groupBy("first", "shards", "class", "bin").agg(F.sum("weight").alias("weight"))
+            .withColumn("upto", F.sum("weight").over(Window.partitionBy("first", "shards", "class").orderBy("bin"))))
 
     def nearest(wanted: Column) -> Column:
         """The last bin for the left side, -1 for none, so that its weight comes nearest to ``wanted``."""
         return F.least(F.min(F.struct(F.abs(F.col("upto") - wanted).alias("off"), "bin", "upto")),
                        F.min(F.struct(F.abs(wanted).alias("off"), F.lit(-1).alias("bin"), F.lit(0).cast("long").alias("upto"))))
 
-    # Heavy points first, as evenly as they go; the light ones then make up the difference.
-    part = left / F.col("shards")
-    heavy = (bins.filter("heavy").join(F.broadcast(nodes), ["first", "shards"]).groupBy("first", "shards")
-             .agg(nearest(F.col("heavy_total") * part).alias("heavy_cut")))
-    goal = F.col("total") * part - F.coalesce("heavy_cut.upto", F.lit(0))
-    light = (bins.filter("not heavy").join(F.broadcast(nodes), ["first", "shards"]).join(F.broadcast(heavy), ["first", "shards"], "left")
-             .groupBy("first", "shards").agg(nearest(goal).alias("light_cut")))
-    inside = inside.join(F.broadcast(heavy), ["first", "shards"], "left").join(F.broadcast(light), ["first", "shards"], "left")
-    goes_left = F.col("bin") <= F.when(F.col("heavy"), F.col("heavy_cut.bin")).otherwise(F.col("light_cut.bin"))
+    # Each class goes as far as brings it, and all heavier ones, nearest to the left side's part of them.
+    part, placed, goes_left = left / F.col("shards"), F.lit(0), F.lit(False)
+    for c in range(len(CLASSES) + 1):
+        goal = F.col(f"total_{c}") * part - placed
+        cut = (bins.filter(F.col("class") == c).join(F.broadcast(nodes), ["first", "shards"]).groupBy("first", "shards")
+               .agg(nearest(goal).alias(f"cut_{c}")))
+        nodes = nodes.join(F.broadcast(cut), ["first", "shards"], "left")
+        placed = placed + F.coalesce(F.col(f"cut_{c}.upto"), F.lit(0))
+        goes_left = goes_left | ((F.col("class") == c) & (F.col("bin") <= F.col(f"cut_{c}.bin")))
+    inside = inside.join(F.broadcast(nodes.select("first", "shards", *[f"cut_{c}" for c in range(len(CLASSES) + 1)])), ["first", "shards"], "left")
     whole = F.col("shards") == 1
     return inside.select(
         *[c for c in points.columns if c not in ("first", "shards")],
@@ -115,7 +116,7 @@ def _tree(items: DataFrame, shards: int, target: float) -> DataFrame:
     points = items.groupBy("text_key", "piece").agg(
         F.sum("size").alias("weight"), F.max("size").alias("size"), F.min("source").alias("source"), F.min("lang").alias("lang"))
     points = stored(_axes(points).select("text_key", "piece", "weight", *DIMENSIONS,
-                                         (F.col("weight") > target * HEAVY).alias("heavy"), F.lit(0).alias("first"),
+                                         sum((F.col("weight") <= target * share).cast("int") for share in CLASSES).alias("class"), F.lit(0).alias("first"),
                                          F.lit(shards).alias("shards")), "shard-points")
     for _ in range((shards - 1).bit_length()):
         points = stored(_split_level(points), "shard-points")
@@ -127,16 +128,16 @@ def kd_tree_shards(docs: DataFrame, shards: int | None = None, target_bytes: int
 
     ``shards`` fixes their number; else there are as many as ``target_bytes``
     asks for. Shards hold near-equal bytes. Equal texts share a shard unless
-    they fill more than half of one. ``slot`` numbers a shard's rows from 0
+    they need more than one. ``slot`` numbers a shard's rows from 0
     in a shuffled order that depends only on the rows.
 
-    Null texts count as texts without bytes; null sources and languages are
+    Null texts count as texts without bytes, whose checksum is 0; null sources and languages are
     values of their own. Repeated rows are all kept. An empty table gives an
     empty result. Input columns of the same names are replaced.
     """
     text = F.col("doc.text")
     rows = packed(docs).select("doc", F.col("doc.doc_id").alias("doc_id"), _size(text).alias("size"),
-                               F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_key"))
+                               F.coalesce(F.crc32(text), F.lit(0)).cast("long").alias("text_crc32"), F.xxhash64(text).alias("text_key"))
     items = stored(rows.select("doc_id", F.col("doc.source").cast("string").alias("source"),
                                F.col("doc.lang").cast("string").alias("lang"), "size", "text_key"), "shard-sizes")
     total, count = items.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()

@@ -51,10 +51,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of small sources and languages until the mix has its weights; every document stays at least once."""
-    mixed = mixing.mix_to_weights(docs, mixing.source_tree())
-    return mixed.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.greatest("epochs", F.lit(1))))).select(*docs.columns)
+    rows = packed(docs, *[F.col(c) for c in ("doc_id", "text", "lang", "source")])
+    mixed = mixing.mix_to_weights(rows, mixing.source_tree())
+    return unpacked(mixed.select("doc", F.explode(F.sequence(F.lit(1), F.greatest("epochs", F.lit(1)))).alias("epoch")), docs.columns)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with their shard, and their place in it."""
-    return sharding.kd_tree_shards(docs, shards=40).select(*docs.columns, "shard", "slot")
+    """The documents with their shard, and their place in it; columns of these names are replaced."""
+    own = [c for c in docs.columns if c not in ("shard", "slot")]
+    rows = packed(docs, *[F.col(c) for c in ("doc_id", "text", "lang", "source")])
+    return unpacked(sharding.kd_tree_shards(rows, shards=40), own, shard=F.col("shard"), slot=F.col("slot"))

@@ -98,6 +98,19 @@ def test_shards_hold_near_equal_bytes_and_gapless_slots(docs, spark):
         assert sorted(r.slot for r in rows) == list(range(len(rows)))
 
 
+def test_equal_texts_share_a_shard_as_long_as_they_fit(spark):
+    rng = random.Random(14)
+    copied = "c" * 2984  # 30 rows of 3000 bytes: nine tenths of a shard
+    rows = [(i, copied, "en", "a") for i in range(30)] + [(100 + i, made_up_text(rng, 60), rng.choice(["en", "de"]), rng.choice("abc")) for i in range(850)]
+    found = sharding.kd_tree_shards(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), shards=4).collect()
+    sizes = Counter()
+    for r in found:
+        sizes[r.shard] += r.size
+    assert 0.85 * sum(sizes.values()) / 4 < 90_000 < sum(sizes.values()) / 4
+    assert len({r.shard for r in found if r.text == copied}) == 1
+    assert max(sizes.values()) < 1.1 * min(sizes.values())
+
+
 def test_lines_of_many_sites_go(spark):
     rows = [(i, f"All rights reserved\nOnly here {i}.", f"site{i % 7}") for i in range(20)] + [(99, None, None)]
     found = by_id(line_dedup.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")))
@@ -112,6 +125,13 @@ def test_budget_flows_to_siblings_before_other_branches(spark):
     assert found == pytest.approx({"x": 20, "y": 180, "z": 200})
 
 
+def test_a_source_with_weight_0_is_left_out(docs):
+    by_source = {"source": F.coalesce("source", F.lit("none")), "lang": F.col("lang")}
+    for budget in (None, 3000.0):
+        found = mixing.mix_to_weights(docs, by_source, budget=budget, weights={("a",): 0, ("b",): 1, ("none",): 1}).filter("n_tokens > 0").collect()
+        assert all(r.epochs == 0 for r in found if r.source == "a") and any(r.epochs for r in found if r.source == "b")
+
+
 def test_mix_spends_its_budget(docs):
     found = mixing.mix_to_weights(docs, {"lang": F.col("lang"), "source": F.col("source")}, budget=3000.0).collect()
     assert len(found) == docs.count()
@@ -201,6 +221,18 @@ def test_stages_remove_rows_with_repeated_and_null_ids(spark, tmp_path):
     assert clean.count() == 9 and clean.filter(F.col("text") == item).count() == 0
 
 
+def test_stages_keep_document_columns_of_any_name(spark):
+    rng = random.Random(15)
+    names = ["epoch", "epochs", "n_tokens", "size", "level0"]
+    rows = [(i, made_up_text(rng, 30), "en", rng.choice("ab"), *range(i, i + 5), 77) for i in range(60)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, {', '.join(f'{n} long' for n in names)}, shard long")
+    mixed = stages.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} == {tuple(r) for r in docs.collect()}
+    dealt = stages.deal_into_shards(spark, docs, "")
+    assert dealt.columns == [*docs.columns[:-1], "shard", "slot"] and dealt.count() == 60
+    assert {tuple(r)[:9] for r in dealt.collect()} == {r[:9] for r in rows}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01"])
 def test_held_out_accuracy(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
