@@ -7,10 +7,10 @@ count of every phrase of one to five words at once.
 
 Most windows of a large corpus occur once. A phrase that is common enough
 begins with common phrases only, so count-min sketches come first: one of
-words and pairs, and one of the longer phrases that common pairs can form. A
-window ends where its words so far are too rare a phrase, and a rare word
-counts for the total of its language only. No count of a common phrase changes
-by that.
+pairs, and one of the words and longer phrases that common pairs form. A window
+ends where its words so far are too rare a phrase, and a word that forms no
+common pair counts for the total of its language only. No count of a common
+phrase, or of a part of one, changes by that.
 """
 
 from __future__ import annotations
@@ -108,10 +108,9 @@ def hash_of(name: str) -> int:
     return int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest())
 
 
-def _words_and_pairs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+def _pairs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     for block, keys, _ in _blocks_with_languages(batch):
         pieces = Pieces(block, keys)
-        yield pieces.hashes
         joined, key = next(pieces.phrases(pieces.joined))
         yield key[joined]
 
@@ -120,7 +119,10 @@ def _longer_phrases(pairs: Broadcast):
     def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for block, keys, _ in _blocks_with_languages(batch):
             pieces = Pieces(block, keys)
-            for whole, key in islice(pieces.phrases(pieces.common_pairs(pairs.value)), 1, None):
+            follows = pieces.common_pairs(pairs.value)
+            yield pieces.hashes[follows]
+            yield np.roll(pieces.hashes, -1)[follows]
+            for whole, key in islice(pieces.phrases(follows), 1, None):
                 yield key[whole]
     return keys_of
 
@@ -137,7 +139,7 @@ def _summed(counted: list[tuple[np.ndarray, np.ndarray, pa.RecordBatch]]) -> tup
 def _windows(pairs: Broadcast, longer: Broadcast):
     def of_block(block: Block, keys: np.ndarray, langs: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
         pieces = Pieces(block, keys)
-        common = pairs.value.frequent(pieces.hashes)
+        common = longer.value.frequent(pieces.hashes)
         length, window = common.astype(np.int64), np.where(common, pieces.hashes, keys[pieces.text])
         for words, (whole, key) in enumerate(pieces.phrases(pieces.common_pairs(pairs.value)), 2):
             common = common & whole
@@ -167,10 +169,10 @@ def _windows(pairs: Broadcast, longer: Broadcast):
 
 
 def phrase_counts(docs: DataFrame) -> DataFrame:
-    """lang, words (a list) and n of all phrases of up to five words that occur 100 times; no words: all words of the language."""
+    """lang, words (a list) and n of all phrases of two to five words that occur 100 times, and of their parts; no words: all of the language."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     cells = text_bytes(docs) / BYTES_PER_CELL
-    pairs = count_keys(texts, _words_and_pairs, LEAST, cells)
+    pairs = count_keys(texts, _pairs, LEAST, cells)
     longer = count_keys(texts, _longer_phrases(pairs), LEAST, cells)
     windows = texts.mapInArrow(_windows(pairs, longer), f"lang string, {', '.join(f'{w} string' for w in _WORDS)}, n long")
     # Each window once for the whole corpus, before ROLLUP repeats it for its prefixes.
