@@ -29,7 +29,7 @@ from salesmart.llm.textblocks import Block, blocks, mix, powers
 #: Words that a run has at least.
 SHORTEST = 12
 #: Pairs of a boundary and a period that are looked at together: the size of a tile.
-TILE_PAIRS = 1 << 20
+TILE_PAIRS = 1 << 18
 
 
 class Words:
@@ -111,7 +111,9 @@ def _fragment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         keys = batch["row"].to_numpy()
         for block in blocks(batch["text"]):
-            for text, *places in fragments(Words(block)):
+            found = list(fragments(Words(block)))
+            if found:
+                text, *places = (np.concatenate(column) for column in zip(*found))
                 yield pa.record_batch([keys[block.first + text], *places], ["row", "period", "start", "stop"])
 
 

@@ -57,7 +57,7 @@ def test_runs_that_cross_tiles_are_stitched(spark, monkeypatch):
     import types
 
     from salesmart.llm import periodic
-    source = open(periodic.__file__).read().replace("TILE_PAIRS = 1 << 20", "TILE_PAIRS = 64")
+    source = open(periodic.__file__).read().replace("TILE_PAIRS = 1 << 18", "TILE_PAIRS = 64")
     small = types.ModuleType("__main__")
     exec(compile(source, "small_tiles", "exec"), small.__dict__)
     monkeypatch.setitem(globals(), "collapse_runs", small.collapse_runs)
