@@ -26,7 +26,7 @@ BEGINNINGS = (4, 5, 6)
 #: Cells of a table that tells at once that a feature has no weight.
 CELLS = 1 << 18
 #: Training takes at most this many labelled documents, drawn by the hash of their text, and this many bytes of text in all.
-TRAIN_DOCS, TRAIN_BYTES = 8000, 16 << 20
+TRAIN_DOCS, TRAIN_BYTES = 8000, 10 << 20
 #: A line is tagged as one sequence, and longer ones in pieces of this many tokens.
 SEQUENCE = 512
 EPOCHS, RATE = 40, 0.5
