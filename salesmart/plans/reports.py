@@ -156,12 +156,14 @@ def resort_top_products(top: DataFrame, by: str | None) -> DataFrame:
                       "product_name", "total_quantity", "total_value")
 
 
-def sales_lines(lines: DataFrame, product: DataFrame, totals: DataFrame) -> DataFrame:
+def sales_lines(lines: DataFrame, product: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Per fact line: order, product name and category, all-time totals and order year.
 
     ``totals`` are the :func:`totals_per_id` of the lines. Its size is checked
     before the join, so a stored table saves a second pass over the lines.
     """
+    if totals is None:
+        totals = totals_per_id(product_line_stats(lines))
     return (lines.join(bounded(totals), "product_productid", "left")
             .join(_names(product), "product_sk", "left")
             .select("order_details_sk", "order_id", "source", "product_name", "product_category",
