@@ -7,32 +7,38 @@ similarity of 0.8 or more. Linked texts are found by keys they must share:
   linked sets share their intersection.
 * Large sets: shingles are dealt into more parts, by hash, than two linked
   sets can have differences. One part at least is equal in both, and an
-  inverted list of parts finds it.
+  inverted list of parts finds it. A set is listed under its rarest parts
+  only, one more than it can have differences, so that passages which many
+  texts quote fill no lists.
 
 The boundary between the two is where enumerating subsets starts to cost
 more than scanning lists. Copies count once, so they form no pairs. Within a
 list, every set is first compared with one hub. Most lists hold versions of
 one text and are settled by that. What is left of short lists is compared
-pair by pair. The sets of long lists, which common passages cause, go
-through a prefix filter with exact shingle frequencies, which leaves those
-passages out.
+pair by pair. The sets of long lists, which are little else than common
+passages, go through a prefix filter with exact shingle frequencies.
+
+Which parts are common, and which keys no other set can have, is read from
+count-min sketches. They decide how much is compared, but lose no link.
 
 All candidates are verified on whole sets. Hashes have 64 bits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
 import pyarrow as pa
 from itertools import combinations
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.common import stored
 from salesmart.llm.components import components
+from salesmart.llm.sketch import MOST_BITS, Sketch, count_keys, text_bytes
 from salesmart.llm.textblocks import blocks, mix
 from salesmart.operators.joins import bounded
 
@@ -43,6 +49,8 @@ RATIO = 1.25
 SCAN_COST = 4
 #: Lists up to this length are compared pair by pair.
 SHORT_LIST = 16
+#: Bytes of text for each part, for each cell of the sketch of common parts, and for each cell of the sketch of keys.
+BYTES_PER_PART, BYTES_PER_COMMON, BYTES_PER_KEY = 7, 50, 8
 
 _WORD_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 _LOW = RATIO ** np.arange(160.0)
@@ -104,14 +112,15 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["doc_id", "n", "set", "sketch"])
 
 
-def _set_keys(s: np.ndarray) -> np.ndarray:
-    """The keys under which a set finds every set that it is linked to."""
-    n, found = len(s), []
+def _families(s: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """Keys of a set, and how many of them it takes to share one with every set that it is linked to."""
+    n = len(s)
     if 0 < n <= SMALL:
         whole = mix(s)
         total = whole.sum(keepdims=True)
-        found.append(np.concatenate([total - whole[list(gone)].sum(keepdims=True) + np.uint64(n - len(gone))
-                               for k in range(n // 5 + 1) for gone in combinations(range(n), k)]))
+        subsets = np.concatenate([total - whole[list(gone)].sum(keepdims=True) + np.uint64(n - len(gone))
+                                  for k in range(n // 5 + 1) for gone in combinations(range(n), k)])
+        yield mix(subsets), len(subsets)
     if n * RATIO > SMALL:
         top = int(np.searchsorted(_LOW, n, "right"))
         for interval in (top - 1, top - 2):
@@ -121,24 +130,54 @@ def _set_keys(s: np.ndarray) -> np.ndarray:
             parts = int(0.34 * limit) + 64 if limit < 100 else int(0.36 * limit) + 8
             part = ((s >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
             begins = np.flatnonzero(np.diff(part, prepend=-1))
-            enough = differences(n, min(RATIO * n, limit)) + 1
-            sums = np.add.reduceat(mix(s), begins)[:enough]
-            found.append(sums + part[begins[:enough]].astype(np.uint64) * _WORD_FACTORS[0] + np.uint64((interval + 2) * 1_000_003))
-    return mix(np.concatenate(found)) if found else s[:0]
+            sums = np.add.reduceat(mix(s), begins)
+            yield (mix(sums + part[begins].astype(np.uint64) * _WORD_FACTORS[0] + np.uint64((interval + 2) * 1_000_003)),
+                   differences(n, min(RATIO * n, limit)) + 1)
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, keys, size = [], [], 0
-        for s in shingle_sets(batch["text"]):
-            keys.append(_set_keys(s))
-            ids.append(np.full(len(keys[-1]), _set_id(s)))
-            size += len(keys[-1])
-            if size > 200_000:
-                yield pa.record_batch([np.concatenate(keys).view(np.int64), np.concatenate(ids)], ["key", "set"])
-                ids, keys, size = [], [], 0
-        if keys:
-            yield pa.record_batch([np.concatenate(keys).view(np.int64), np.concatenate(ids).astype(np.int64)], ["key", "set"])
+def _set_keys(s: np.ndarray, common: Sketch) -> np.ndarray:
+    """The keys under which a set finds every set that it is linked to.
+
+    All sets put rare parts before common ones, and else keep the parts'
+    order. The first part that two linked sets share comes after no more than
+    their differences in both, so it is among the keys of both.
+    """
+    found = [keys if enough >= len(keys) else keys[np.argsort(common.frequent(keys), kind="stable")[:enough]] for keys, enough in _families(s)]
+    return np.concatenate(found) if found else s[:0]
+
+
+def _gathered(batch: pa.RecordBatch, keys_of: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys of all sets in a batch, with the ids of their sets, in arrays of a good size."""
+    ids, keys, size = [], [], 0
+    for s in shingle_sets(batch["text"]):
+        keys.append(keys_of(s))
+        ids.append(np.full(len(keys[-1]), _set_id(s), np.int64))
+        size += len(keys[-1])
+        if size > 200_000:
+            yield np.concatenate(keys), np.concatenate(ids)
+            ids, keys, size = [], [], 0
+    if keys:
+        yield np.concatenate(keys), np.concatenate(ids)
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """All keys among which a set can choose."""
+    def choice(s: np.ndarray) -> np.ndarray:
+        return np.concatenate([s[:0], *(keys for keys, enough in _families(s) if enough < len(keys))])
+    return (keys for keys, _ in _gathered(batch, choice))
+
+
+def _chosen(common: Broadcast):
+    return lambda batch: (keys for keys, _ in _gathered(batch, lambda s: _set_keys(s, common.value)))
+
+
+def _keys(common: Broadcast, shared: Broadcast):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, ids in _gathered(batch, lambda s: _set_keys(s, common.value)):
+                seen = shared.value.frequent(keys)
+                yield pa.record_batch([keys[seen].view(np.int64), ids[seen]], ["key", "set"])
+    return find
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,11 +253,26 @@ class _Join:
         early = placed.filter("9 * at <= n").toDF(*[f"{c}_a" for c in placed.columns])
         late = placed.toDF(*[f"{c}_b" for c in placed.columns])
         return early.join(late, (F.col("shingle_a") == F.col("shingle_b")) & (F.col("label_a") != F.col("label_b"))
+                          & (4 * F.col("n_a") <= 5 * F.col("n_b")) & (4 * F.col("n_b") <= 5 * F.col("n_a"))
                           & (9 * (F.col("at_a") + F.col("at_b")) <= F.col("n_a") + F.col("n_b"))).select(
             F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b")).distinct()
 
+    def keys(self) -> DataFrame:
+        """The sets under each key that more than one of them may have."""
+        texts = self.texts(self.sets.select("set")).select("text")
+        size = text_bytes(texts)
+        cells = min(size / BYTES_PER_COMMON, 1 << MOST_BITS)
+        # A part is common if it stands out from what falls into a cell by chance.
+        often = min(255, SHORT_LIST + int(3 * size / BYTES_PER_PART / max(cells, 1)))
+        common = count_keys(texts, _parts, often, cells)
+        shared = count_keys(texts, _chosen(common), 2, size / BYTES_PER_KEY, depth=2)
+        keys = stored(texts.mapInArrow(_keys(common, shared), "key long, set long"), "shingle-keys")
+        common.destroy()
+        shared.destroy()
+        return keys
+
     def links(self) -> DataFrame:
-        keys = self.texts(self.sets.select("set")).mapInArrow(_keys, "key long, set long")
+        keys = self.keys()
         family = Window.partitionBy("key")
         members = keys.withColumn("hub", F.min("set").over(family)).withColumn("last", F.max("set").over(family)) \
             .filter("hub != last").select("key", "set", "hub")
