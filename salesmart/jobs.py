@@ -9,10 +9,12 @@ into a new folder under the session's checkpoint root.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans import accounting, cube, forecast, people, profit, sales
+from salesmart.plans import accounting, cube, forecast, people, profit, refresh, retention, sales
 from salesmart.plans import baskets as B
 from salesmart.plans import customers as CU
 from salesmart.plans import demand as D
@@ -422,6 +424,31 @@ def late_master_data_job(spark: SparkSession, source_dir: str) -> DataFrame:
                           "product_name", F.col("customer_company_name").alias("company_name"), "employee_country")
 
 
+def refresh_derived_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load orders in three deliveries, by date, with NW's products in the last one; the derived tables after each."""
+    src, root = _src(spark, source_dir), new_run_dir(spark, "refresh")
+    dates = {"aw_order_header": F.col("OrderDate"), "nw_orders": F.col("OrderDate"), "ac_sales_order": parse_export_timestamp("order_date")}
+    rows = []
+    for delivery in (1, 2, 3):
+        tables = {name: getattr(src, name).filter(F.when(F.year(date) < 2022, 1).when(F.year(date) < 2024, 2).otherwise(3) == delivery)
+                  for name, date in dates.items()}
+        if delivery < 3:
+            tables["nw_products"] = src.nw_products.limit(0)
+        wh = Warehouse(spark, source_dir, root, tables=tables)
+        wh.load()
+        current = refresh.refresh_derived_tables(wh)
+        product = wh.table("product").select("product_sk", F.concat_ws(":", "product_source", "product_productid").alias("id"))
+        no_items = F.lit(None).cast("array<string>")
+        shown = {
+            "customer_features": [F.col("customer_id"), F.col("amountoforders"), F.col("totalpurchaseamount"), no_items],
+            "monthly_product_features": [F.concat_ws(":", "id", "order_month"), F.col("product_quantity"), F.col("total_price"), no_items],
+            "order_baskets": [F.col("order_id").cast("string"), F.lit(None).cast("bigint"), F.lit(None).cast("decimal(38,4)"), F.col("items")]}
+        current["monthly_product_features"] = current["monthly_product_features"].join(bounded(product), "product_sk")
+        rows += [current[name].select(F.lit(delivery).alias("delivery"), F.lit(name).alias("table_name"), *[
+            c.alias(a) for c, a in zip(columns, ("row_key", "quantity", "amount", "items"))]) for name, columns in shown.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def customer_contacts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return CU.customer_contacts(files.aw_customer_sources(_src(spark, source_dir)))
 
@@ -507,6 +534,13 @@ def demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.demand_forecast(monthly, FORECAST_YEAR)
 
 
+def returning_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each customer is to order again in the first quarter of the forecast year, and whether it did."""
+    wh = loaded_warehouse(spark, source_dir)
+    quarterly = wh.derived("quarterly_orders", lambda: retention.quarterly_orders(wh.table("order_details")))
+    return retention.returning_customers(quarterly, FORECAST_YEAR, 1)
+
+
 # Streaming -----------------------------------------------------------------
 
 def stream_top_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
