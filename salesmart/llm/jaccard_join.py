@@ -50,7 +50,7 @@ SCAN_COST = 4
 #: Lists up to this length are compared pair by pair.
 SHORT_LIST = 16
 #: Bytes of text for each part, for each cell of the sketch of common parts, and for each cell of the sketch of keys.
-BYTES_PER_PART, BYTES_PER_COMMON, BYTES_PER_KEY = 7, 50, 8
+BYTES_PER_PART, BYTES_PER_COMMON, BYTES_PER_KEY = 7, 14, 8
 
 _WORD_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 _LOW = RATIO ** np.arange(160.0)
@@ -263,7 +263,8 @@ class _Join:
         size = text_bytes(texts)
         cells = min(size / BYTES_PER_COMMON, 1 << MOST_BITS)
         # A part is common if it stands out from what falls into a cell by chance.
-        often = min(255, SHORT_LIST + int(3 * size / BYTES_PER_PART / max(cells, 1)))
+        chance = size / BYTES_PER_PART / max(cells, 1)
+        often = min(255, int(2 + chance + 2 * chance ** 0.5))
         common = count_keys(texts, _parts, often, cells)
         shared = count_keys(texts, _chosen(common), 2, size / BYTES_PER_KEY, depth=2)
         keys = stored(texts.mapInArrow(_keys(common, shared), "key long, set long"), "shingle-keys")
