@@ -15,8 +15,12 @@ from salesmart.llm.common import row_key
 from salesmart.llm.sketch import count_keys
 
 
+#: Rows that are cut together; their words are in memory twice.
+CUT_ROWS = 1000
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole.slice(at, CUT_ROWS) for whole in batches for at in range(0, whole.num_rows, CUT_ROWS)):
         n_words, n_removed, kept = [], [], []
         for text, spans in zip(batch["text"].cast(pa.binary()), batch["spans"]):
             # Without an argument, bytes are split at ASCII white space.

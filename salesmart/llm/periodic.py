@@ -29,7 +29,9 @@ from salesmart.llm.textblocks import Block, blocks, mix, powers
 #: Words that a run has at least.
 SHORTEST = 12
 #: Pairs of a boundary and a period that are looked at together: the size of a tile.
-TILE_PAIRS = 1 << 18
+TILE_PAIRS = 1 << 17
+#: Bytes of text that are looked at together. Each takes some 60 bytes of memory.
+BLOCK_BYTES = 1 << 18
 
 
 class Words:
@@ -39,8 +41,9 @@ class Words:
         starts, ends, first = block.words()
         self.n = np.diff(first)
         longest = int(self.n.max(initial=0))
-        # Room on both sides, so that comparisons near an end need no care.
-        room = longest + 2 * SHORTEST
+        # Room on both sides, so that comparisons near an end need no care. They reach two and a half times
+        # the smallest period of an octave past a text, and that period is at most half the longest text.
+        room = longest + longest // 4 + 2 * SHORTEST
         self.base = first[:-1] + np.arange(len(block)) + room
         self.hashes = np.zeros(len(starts) + len(block) + 2 * room, np.uint64)
         text = np.repeat(np.arange(len(block)), self.n)
@@ -110,7 +113,7 @@ def fragments(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
 def _fragment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch["row"].to_numpy()
-        for block in blocks(batch["text"]):
+        for block in blocks(batch["text"], BLOCK_BYTES):
             found = list(fragments(Words(block)))
             if found:
                 text, *places = (np.concatenate(column) for column in zip(*found))

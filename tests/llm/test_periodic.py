@@ -3,9 +3,11 @@
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from salesmart.llm.periodic import collapse_runs
+from salesmart.llm.periodic import Words, collapse_runs, fragments
+from salesmart.llm.textblocks import blocks
 
 
 def all_runs(words):
@@ -57,7 +59,7 @@ def test_runs_that_cross_tiles_are_stitched(spark, monkeypatch):
     import types
 
     from salesmart.llm import periodic
-    source = open(periodic.__file__).read().replace("TILE_PAIRS = 1 << 18", "TILE_PAIRS = 64")
+    source = open(periodic.__file__).read().replace("TILE_PAIRS = 1 << 17", "TILE_PAIRS = 64")
     small = types.ModuleType("__main__")
     exec(compile(source, "small_tiles", "exec"), small.__dict__)
     monkeypatch.setitem(globals(), "collapse_runs", small.collapse_runs)
@@ -71,5 +73,13 @@ def test_a_text_longer_than_a_block_is_one_text(spark):
     assert row.text == f"start {unit} end"
 
 
+def test_texts_that_end_just_after_a_boundary():
+    for n in range(100, 600):
+        block, = blocks(pa.array([" ".join(f"w{i}" for i in range(n // 2)) + " " + " ".join(f"w{i}" for i in range(n - n // 2))]))
+        found = {(int(q), int(start), int(stop)) for part in fragments(Words(block)) for _, q, start, stop in zip(*part)}
+        assert {(q, min(a for p, a, _ in found if p == q), max(b for p, _, b in found if p == q)) for q, _, _ in found} == {
+            (n // 2, 0, n // 2)}
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert collapse_runs(spark.createDataFrame([], "doc_id long, text string")).filter(F.col("doc_id") > 0).count() == 0
