@@ -28,7 +28,7 @@ def _year() -> Column:
 
 
 def ordered_in(year: int) -> Column:
-    """Lines ordered in ``year``, as a range on order_date so Parquet can skip row groups."""
+    """Lines ordered in ``year``, as a range on order_date, which the Parquet reader can test itself."""
     start = F.lit(f"{year:04d}-01-01 00:00:00").cast("timestamp_ntz")
     end = F.lit(f"{year + 1:04d}-01-01 00:00:00").cast("timestamp_ntz")
     return (F.col("order_date") >= start) & (F.col("order_date") < end)
