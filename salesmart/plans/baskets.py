@@ -20,6 +20,8 @@ from salesmart.operators.ranking import rank_in_order, top_k_per_group
 
 MIN_SUPPORT = 0.02
 MIN_LIFT = 1.0
+#: Baskets that FP-growth keeps in memory together; as objects, each takes some hundred bytes.
+BASKETS_PER_TASK = 400_000
 
 
 def order_baskets(lines: DataFrame, product: DataFrame) -> DataFrame:
@@ -43,14 +45,31 @@ def min_count(baskets: int, min_support: float) -> int:
     return max(1, -(-need.numerator // need.denominator))
 
 
+def _frequent_parts(baskets: DataFrame, need: int) -> DataFrame:
+    """What is left of each basket without the names that are in fewer than ``need`` baskets; empty ones are dropped.
+
+    FP-growth keeps its baskets in memory as objects, and no set with a rarer
+    name can be frequent. The names that are left are few: at most the average
+    number of names in a basket, divided by the minimum support.
+    """
+    names = baskets.select(F.explode("items").alias("name")).groupBy("name").count().filter(F.col("count") >= need)
+    frequent = F.broadcast(names.agg(F.collect_list("name").alias("frequent")))
+    return (baskets.crossJoin(frequent).select(F.array_intersect("items", "frequent").alias("items"))
+            .filter(F.size("items") > 0))
+
+
 def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Every item set in at least ``min_support`` of the baskets, with its count and support."""
     n = baskets.count()
     if n == 0:
         return baskets.sparkSession.createDataFrame([], "items array<string>, baskets bigint, support double")
     need = min_count(n, min_support)
-    model = FPGrowth(itemsCol="items", minSupport=(need - 0.5) / n, minConfidence=1.0).fit(
-        baskets.select("items"))
+    kept = _frequent_parts(baskets, need)
+    some = kept.count()
+    if some == 0:
+        return baskets.sparkSession.createDataFrame([], "items array<string>, baskets bigint, support double")
+    model = FPGrowth(itemsCol="items", minSupport=(need - 0.5) / some, minConfidence=1.0).fit(
+        kept.repartition(-(-some // BASKETS_PER_TASK)))
     return (model.freqItemsets
             .filter(F.col("freq") >= need)
             .select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("baskets"),

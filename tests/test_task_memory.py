@@ -2,6 +2,7 @@
 
 
 
+from salesmart.plans.baskets import _frequent_parts, frequent_itemsets
 from salesmart.plans.warehouse import _write_keyed
 from salesmart.schemas import ORDER_LINE_COLUMNS
 from salesmart.sources.store import TableStore
@@ -21,3 +22,11 @@ def test_keyed_lines_stay_in_the_order_in_which_they_are_read(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     _write_keyed(store, lines.withColumn("order_details_sk", F.col("order_id")), "load=a", ())
     assert [r.order_details_sk for r in store.read_part("order_details", "load=a").collect()] == list(range(1, 10))
+
+
+def test_rare_names_are_dropped_before_itemsets_are_searched(spark):
+    baskets = spark.createDataFrame([(["a", "b", "x"],), (["a", "b"],), (["a", "y"],), (["z"],), ([],)], "items array<string>")
+    assert sorted(r["items"] for r in _frequent_parts(baskets, 2).collect()) == [["a"], ["a", "b"], ["a", "b"]]
+    found = {tuple(r["items"]): (r.baskets, r.support) for r in frequent_itemsets(baskets, 0.4).collect()}
+    assert found == {("a",): (3, 0.6), ("b",): (2, 0.4), ("a", "b"): (2, 0.4)}
+    assert frequent_itemsets(baskets, 0.9).count() == 0
