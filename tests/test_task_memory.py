@@ -1,13 +1,19 @@
 """Steps over the whole fact hold few rows of it in memory, however large its files are."""
 
+from types import SimpleNamespace
 
 
+from salesmart import jobs
 from salesmart.plans.baskets import _frequent_parts, frequent_itemsets
 from salesmart.plans.warehouse import _write_keyed
 from salesmart.schemas import ORDER_LINE_COLUMNS
 from salesmart.sources.store import TableStore
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _lines(spark, rows):
     """Order lines of (source, order, product, day), with nulls elsewhere."""
     df = spark.createDataFrame(rows, "source string, order_id long, product_productid long, day string")
@@ -24,6 +30,15 @@ def test_keyed_lines_stay_in_the_order_in_which_they_are_read(spark, tmp_path):
     assert [r.order_details_sk for r in store.read_part("order_details", "load=a").collect()] == list(range(1, 10))
 
 
+def test_classified_lines_are_not_sorted(spark, monkeypatch):
+    product = spark.createDataFrame([(1, "AW", "Bikes")], "product_productid long, product_source string, product_category string")
+    tables = {"order_details": _lines(spark, [("AW", 1, 1, "2023-01-01")]), "product": product}
+    monkeypatch.setattr(jobs, "loaded_warehouse", lambda *_: SimpleNamespace(table=tables.get, derived=lambda name, build: build()))
+    classified = jobs._classified_lines(spark, "")
+    assert "Sort" not in _plan(classified)
+    assert classified.count() == 1
+
+
 def test_rare_names_are_dropped_before_itemsets_are_searched(spark):
     baskets = spark.createDataFrame([(["a", "b", "x"],), (["a", "b"],), (["a", "y"],), (["z"],), ([],)], "items array<string>")
     assert sorted(r["items"] for r in _frequent_parts(baskets, 2).collect()) == [["a"], ["a", "b"], ["a", "b"]]
