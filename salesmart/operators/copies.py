@@ -13,13 +13,16 @@ def expand_with_copy_index(rows: DataFrame, index: str = "_copy", chunk: int = C
 
     Identical rows are interchangeable, so numbering the copies of each
     distinct row gives every copy a stable identity that does not depend on
-    partitioning. Copies are counted with a map-side combined aggregate; a
+    partitioning. Rows are first dealt out by value and by the task that read
+    them, into tasks small enough to count them in memory, and the counts are
+    then added up, so copies from many tasks never meet as rows; a
     distinct row with more than ``chunk`` copies is cut into chunks that are
     spread over tasks before they are expanded, so a row repeated a billion
     times does not land in one task.
     """
     cols = rows.columns
-    counted = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    dealt = rows.repartition(*[F.col(c) for c in cols], F.spark_partition_id())
+    counted = dealt.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     small = counted.filter(F.col("_n") <= chunk).select(
         *cols, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1)).alias(index))
     chunks = (counted.filter(F.col("_n") > chunk)

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 
 from salesmart import jobs
+from salesmart.operators.copies import expand_with_copy_index
 from salesmart.plans.baskets import _frequent_parts, frequent_itemsets
 from salesmart.plans.warehouse import _write_keyed
 from salesmart.schemas import ORDER_LINE_COLUMNS
@@ -39,6 +40,14 @@ def test_classified_lines_are_not_sorted(spark, monkeypatch):
     assert classified.count() == 1
 
 
+def test_copies_are_dealt_out_before_they_are_counted(spark):
+    rows = spark.createDataFrame([(1, "a")] * 5 + [(2, None)] * 3 + [(3, "b")], "id long, name string").repartition(3)
+    copies = expand_with_copy_index(rows, chunk=4)
+    assert sorted((r.id, r._copy) for r in copies.collect()) == [(1, i) for i in range(5)] + [(2, i) for i in range(3)] + [(3, 0)]
+    plan = _plan(copies)
+    assert "SPARK_PARTITION_ID" in plan[plan.rindex("HashAggregate"):]
+
+
 def test_rare_names_are_dropped_before_itemsets_are_searched(spark):
     baskets = spark.createDataFrame([(["a", "b", "x"],), (["a", "b"],), (["a", "y"],), (["z"],), ([],)], "items array<string>")
     assert sorted(r["items"] for r in _frequent_parts(baskets, 2).collect()) == [["a"], ["a", "b"], ["a", "b"]]
