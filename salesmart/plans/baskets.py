@@ -123,25 +123,31 @@ def association_rules(itemsets: DataFrame, baskets_total: int, min_lift: float =
 TOGETHER = 5
 
 
-def bought_together(lines: DataFrame, product: DataFrame, best: int = TOGETHER) -> DataFrame:
+def product_baskets(lines: DataFrame) -> DataFrame:
+    """Sorted distinct product ids (``ids``) of each order that has any, with its source."""
+    items = lines.filter("product_productid IS NOT NULL").select("source", "order_id", F.col("product_productid").alias("id"))
+    return items.groupBy("source", "order_id").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+
+
+def bought_together(baskets: DataFrame, product: DataFrame, best: int = TOGETHER) -> DataFrame:
     """For each product, the ``best`` products most often in the same order, with confidence and lift.
 
+    ``baskets`` (see :func:`product_baskets`) is read several times, so it is best a stored table.
     Counts are sparse: only pairs that occur are there, each counted once for
     both directions and added up map-side, so a product in a tenth of all
     orders is no hot key. No support limit applies. Pairs that occur less often
     together than chance allows (lift below 1) are left out, and that test and
     the order of the results use whole numbers.
     """
-    items = lines.filter("product_productid IS NOT NULL").select("source", "order_id", F.col("product_productid").alias("id"))
-    baskets = items.groupBy("source", "order_id").agg(F.sort_array(F.collect_set("id")).alias("ids"))
     singles = baskets.select("source", F.explode("ids").alias("id")).groupBy("source", "id").count()
     total = baskets.groupBy("source").agg(F.count(F.lit(1)).alias("baskets"))
     after = F.explode(F.expr("slice(ids, at + 2, size(ids))"))
     pairs = (baskets.filter(F.size("ids") > 1).select("source", "ids", F.posexplode("ids").alias("at", "a"))
              .select("source", "a", after.alias("b")).groupBy("source", "a", "b").agg(F.count(F.lit(1)).alias("both")))
     both_ways = pairs.unionByName(pairs.select("source", F.col("b").alias("a"), F.col("a").alias("b"), "both"))
-    with_a = bounded(singles.select("source", F.col("id").alias("a"), F.col("count").alias("n_a")))
-    with_b = bounded(singles.select("source", F.col("id").alias("b"), F.col("count").alias("n_b")))
+    products = singles.count()
+    with_a = bounded(singles.select("source", F.col("id").alias("a"), F.col("count").alias("n_a")), rows=products)
+    with_b = bounded(singles.select("source", F.col("id").alias("b"), F.col("count").alias("n_b")), rows=products)
     whole = {c: F.col(c).cast("decimal(19,0)") for c in ("both", "baskets", "n_a", "n_b")}
     counted = (both_ways.join(with_a, ["source", "a"]).join(with_b, ["source", "b"]).join(F.broadcast(total), "source")
                .filter(whole["both"] * whole["baskets"] >= whole["n_a"] * whole["n_b"]))

@@ -2,10 +2,11 @@
 
 from types import SimpleNamespace
 
+from pyspark.sql import functions as F
 
 from salesmart import jobs
 from salesmart.operators.copies import expand_with_copy_index
-from salesmart.plans.baskets import _frequent_parts, frequent_itemsets
+from salesmart.plans.baskets import _frequent_parts, bought_together, frequent_itemsets, product_baskets
 from salesmart.plans.warehouse import _write_keyed
 from salesmart.schemas import ORDER_LINE_COLUMNS
 from salesmart.sources.store import TableStore
@@ -54,3 +55,12 @@ def test_rare_names_are_dropped_before_itemsets_are_searched(spark):
     found = {tuple(r["items"]): (r.baskets, r.support) for r in frequent_itemsets(baskets, 0.4).collect()}
     assert found == {("a",): (3, 0.6), ("b",): (2, 0.4), ("a", "b"): (2, 0.4)}
     assert frequent_itemsets(baskets, 0.9).count() == 0
+
+
+def test_products_bought_together_come_from_stored_baskets(spark):
+    lines = _lines(spark, [("AW", o, p, "2023-01-01") for o, p in [(1, 1), (1, 2), (1, 2), (2, 1), (2, 2), (3, 3), (4, None)]])
+    product = spark.createDataFrame([("AW", 1, "One")], "product_source string, product_productid long, product_name string")
+    baskets = product_baskets(lines)
+    assert sorted((r.order_id, r.ids) for r in baskets.collect()) == [(1, [1, 2]), (2, [1, 2]), (3, [3])]
+    found = sorted((r.productid, r.product_name, r.other_productid, r.both, r.confidence, r.lift) for r in bought_together(baskets, product).collect())
+    assert found == [(1, "One", 2, 2, 1.0, 1.5), (2, None, 1, 2, 1.0, 1.5)]
