@@ -33,22 +33,25 @@ def _has_exactly(kept: dict[str, Column], subset: list[str]) -> Column:
 def dashboard_cube(details: DataFrame, product: DataFrame, employee: DataFrame) -> DataFrame:
     """Distinct orders, units and revenue for every subset of the labels; ``level`` names the labels that a row has.
 
-    A cube with a distinct count repeats every line 16 times. Here, lines
-    become one row for each order and set of labels. In each order, such a row
-    is marked for every subset of labels for which it is the first one: the
-    marks add up to distinct orders at that level. The few combinations of
+    A cube with a distinct count repeats every line 16 times. Here, each order
+    becomes the list of its different sets of labels. Very many orders share a
+    list, so each list is looked at once, with its number of orders: a set is
+    marked for every subset of labels for which it is the list's first one, and
+    the marks add up to distinct orders at that level. The few combinations of
     labels that are left then go through the cube.
     """
     categories = bounded(product.select("product_sk", F.col("product_category").alias("category")))
     countries = bounded(employee.select("employee_sk", F.col("employee_country").alias("country")))
     lines = details.select(F.year("order_date").cast("int").alias("year"), "source", "order_id", "product_sk", "employee_sk", "product_quantity",
                            "product_listprice").join(categories, "product_sk", "left").join(countries, "employee_sk", "left")
-    sets = lines.groupBy("source", "order_id", *_WITHIN).agg(F.sum("product_quantity").alias("units"), revenue().alias("revenue"))
-    orders = sets.groupBy("source", "order_id").agg(F.collect_list(F.struct(*_WITHIN, "units", "revenue")).alias("sets"))
+    values = lines.groupBy(*LABELS).agg(F.sum("product_quantity").alias("units"), revenue().alias("revenue"))
+    orders = lines.groupBy("source", "order_id").agg(F.sort_array(F.collect_set(F.struct(*_WITHIN))).alias("sets"))
+    lists = orders.groupBy("source", "sets").agg(F.count(F.lit(1)).alias("orders"))
     marks = [f"first_{i}" for i in range(len(_SUBSETS))]
     marked = F.transform("sets", lambda row, i: F.struct(row.alias("row"), *[
-        _is_first(F.col("sets"), row, i, subset).alias(mark) for mark, subset in zip(marks, _SUBSETS)]))
-    rows = orders.select("source", F.explode(marked).alias("m")).select("source", "m.row.*", *[f"m.{mark}" for mark in marks])
+        (F.col("orders") * _is_first(F.col("sets"), row, i, subset)).alias(mark) for mark, subset in zip(marks, _SUBSETS)]))
+    rows = (lists.select("source", F.explode(marked).alias("m")).select("source", "m.row.*", *[f"m.{mark}" for mark in marks])
+            .unionByName(values, allowMissingColumns=True))
     sums = [F.sum(c).alias(c) for c in ("units", "revenue", *marks)]
     cube = rows.groupBy(*LABELS).agg(*sums).cube(*LABELS).agg(*sums, F.grouping_id().alias("without"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from salesmart import jobs
 from salesmart.operators.copies import expand_with_copy_index
 from salesmart.plans.baskets import _frequent_parts, bought_together, frequent_itemsets, product_baskets
+from salesmart.plans.cube import dashboard_cube
 from salesmart.plans.warehouse import _write_keyed
 from salesmart.schemas import ORDER_LINE_COLUMNS
 from salesmart.sources.store import TableStore
@@ -64,3 +65,14 @@ def test_products_bought_together_come_from_stored_baskets(spark):
     assert sorted((r.order_id, r.ids) for r in baskets.collect()) == [(1, [1, 2]), (2, [1, 2]), (3, [3])]
     found = sorted((r.productid, r.product_name, r.other_productid, r.both, r.confidence, r.lift) for r in bought_together(baskets, product).collect())
     assert found == [(1, "One", 2, 2, 1.0, 1.5), (2, None, 1, 2, 1.0, 1.5)]
+
+
+def test_the_cube_looks_once_at_orders_with_equal_labels(spark):
+    keys = {"product_sk": F.col("product_productid"), "employee_sk": F.lit(None).cast("long")}
+    lines = _lines(spark, [("AW", o, p, "2023-01-01") for o in (1, 2, 3) for p in (1, 2)] + [("AW", 4, 1, "2022-01-01")]).withColumns(keys)
+    product = spark.createDataFrame([(1, "Bikes"), (2, None)], "product_sk long, product_category string")
+    cube = dashboard_cube(lines, product, spark.createDataFrame([], "employee_sk long, employee_country string"))
+    orders = {(r.level, r.year, r.category): r.orders for r in cube.collect()}
+    assert (orders["", None, None], orders["year", 2023, None], orders["category", None, "Bikes"], orders["category", None, None]) == (4, 3, 4, 3)
+    plan = _plan(cube)
+    assert "HashAggregate(keys=[source" in plan[plan.index("Generate explode"):] and "sets" in plan[plan.index("Generate explode"):].split("HashAggregate(keys=[", 1)[1].split("]")[0]
