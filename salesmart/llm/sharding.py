@@ -60,51 +60,57 @@ def _axes(points: DataFrame) -> DataFrame:
         "source": F.pmod(F.xxhash64("source"), F.lit(AXIS_BUCKETS)).cast("int"),
         "lang": F.pmod(F.xxhash64("lang"), F.lit(AXIS_BUCKETS)).cast("int"),
     }
-    for name, bucket in buckets.items():
-        points = points.withColumn(f"{name}_bucket", bucket)
+    points = stored(points.select("text_key", "piece", "weight", *[bucket.alias(f"{name}_bucket") for name, bucket in buckets.items()]), "shard-buckets")
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(f"{name}_bucket").alias("bucket")) for name in DIMENSIONS]))
+    totals = points.select("weight", each.alias("at")).groupBy("at.dimension", "at.bucket").agg(F.sum("weight").alias("total"))
+    upto = F.sum("total").over(Window.partitionBy("dimension").orderBy("bucket"))
+    whole = F.sum("total").over(Window.partitionBy("dimension"))
+    shares = stored(totals.select("dimension", "bucket", ((upto - F.col("total")) / whole).alias("low"), (F.col("total") / whole).alias("width")), "shard-axes")
     for name in DIMENSIONS:
-        totals = points.groupBy(f"{name}_bucket").agg(F.sum("weight").alias("total"))
-        upto = F.sum("total").over(Window.orderBy(f"{name}_bucket"))
-        share = totals.select(f"{name}_bucket", ((upto - F.col("total")) / F.sum("total").over(Window.partitionBy())).alias("low"),
-                              (F.col("total") / F.sum("total").over(Window.partitionBy())).alias("width"))
+        share = shares.filter(F.col("dimension") == name).select(F.col("bucket").alias(f"{name}_bucket"), "low", "width")
         points = points.join(F.broadcast(share), f"{name}_bucket").withColumn(
             name, F.col("low") + u * F.col("width")).drop("low", "width", f"{name}_bucket")
     return points
 
 
+def _with_bin(points: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each point's bin on the dimension in which its node is cut; ``nodes`` has a row for each node, so fewer than there are shards."""
+    inside = points.join(F.broadcast(nodes), ["first", "shards"], "left")
+    value = F.coalesce(*[F.when(F.col("dimension") == d, F.col(d)) for d in DIMENSIONS])
+    return inside.withColumn("bin", F.when(F.col("width") > 0, F.least(F.lit(NODE_BINS - 1), F.floor(
+        (value - F.col("low")) / F.col("width") * NODE_BINS))).otherwise(0).cast("int"))
+
+
 def _split_level(points: DataFrame) -> DataFrame:
     """Split every node that still stands for more than one shard."""
-    nodes = points.filter("shards > 1").groupBy("first", "shards").agg(
-        *[F.coalesce(F.sum(F.when(F.col("class") <= c, F.col("weight"))), F.lit(0)).alias(f"total_{c}") for c in range(len(CLASSES) + 1)],
+    open_nodes = points.filter("shards > 1")
+    nodes = open_nodes.groupBy("first", "shards").agg(
         *[f(d).alias(f"{d}_{name}") for d in DIMENSIONS for name, f in (("min", F.min), ("max", F.max))])
     widest = F.greatest(*[F.struct((F.col(f"{d}_max") - F.col(f"{d}_min")).alias("width"), F.lit(d).alias("dimension"),
                                    F.col(f"{d}_min").alias("low")) for d in DIMENSIONS])
-    nodes = nodes.select("first", "shards", *[f"total_{c}" for c in range(len(CLASSES) + 1)], widest.alias("cut_on"))
-    inside = points.join(F.broadcast(nodes), ["first", "shards"], "left")
-    value = F.coalesce(*[F.when(F.col("cut_on.dimension") == d, F.col(d)) for d in DIMENSIONS])
-    bin_ = F.when(F.col("cut_on.width") > 0, F.least(F.lit(NODE_BINS - 1), F.floor(
-        (value - F.col("cut_on.low")) / F.col("cut_on.width") * NODE_BINS))).otherwise(0).cast("int")
-    inside = inside.withColumn("bin", bin_)
-    left = F.floor(F.col("shards") / 2)
-    bins = (inside.filter("shards > 1").groupBy("first", "shards", "class", "bin").agg(F.sum("weight").alias("weight"))
-            .withColumn("upto", F.sum("weight").over(Window.partitionBy("first", "shards", "class").orderBy("bin"))))
-
-    def nearest(wanted: Column) -> Column:
-        """The last bin for the left side, -1 for none, so that its weight comes nearest to ``wanted``."""
-        return F.least(F.min(F.struct(F.abs(F.col("upto") - wanted).alias("off"), "bin", "upto")),
-                       F.min(F.struct(F.abs(wanted).alias("off"), F.lit(-1).alias("bin"), F.lit(0).cast("long").alias("upto"))))
+    nodes = nodes.select("first", "shards", widest.alias("cut_on")).select("first", "shards", "cut_on.*")
 
+    # A node's histogram has a bounded number of bins, so one task can hold it.
+    node = Window.partitionBy("first", "shards")
+    bins = (_with_bin(open_nodes, nodes).groupBy("first", "shards", "dimension", "low", "width", "class", "bin").agg(F.sum("weight").alias("weight"))
+            .repartition("first", "shards").withColumn("upto", F.sum("weight").over(node.orderBy("class", "bin"))))
+    left = F.floor(F.col("shards") / 2)
     # Each class goes as far as brings it, and all heavier ones, nearest to the left side's part of them.
-    part, placed, goes_left = left / F.col("shards"), F.lit(0), F.lit(False)
-    for c in range(len(CLASSES) + 1):
-        goal = F.col(f"total_{c}") * part - placed
-        cut = (bins.filter(F.col("class") == c).join(F.broadcast(nodes), ["first", "shards"]).groupBy("first", "shards")
-               .agg(nearest(goal).alias(f"cut_{c}")))
-        nodes = nodes.join(F.broadcast(cut), ["first", "shards"], "left")
-        placed = placed + F.coalesce(F.col(f"cut_{c}.upto"), F.lit(0))
-        goes_left = goes_left | ((F.col("class") == c) & (F.col("bin") <= F.col(f"cut_{c}.bin")))
-    inside = inside.join(F.broadcast(nodes.select("first", "shards", *[f"cut_{c}" for c in range(len(CLASSES) + 1)])), ["first", "shards"], "left")
+    part, classes = left / F.col("shards"), range(len(CLASSES) + 1)
+    bins = bins.select("*", *[F.coalesce(F.sum(F.when(F.col("class") <= c, F.col("weight"))).over(node), F.lit(0)).alias(f"total_{c}") for c in classes])
+    placed, heavier = F.lit(0), F.lit(0)
+    for c in classes:
+        # The last bin for the left side, -1 for none, so that its weight comes nearest to the goal.
+        goal, upto = F.col(f"total_{c}") * part - placed, F.col("upto") - heavier
+        nearest = F.min(F.when(F.col("class") == c, F.struct(F.abs(upto - goal).alias("off"), "bin", upto.alias("upto")))).over(node)
+        none = F.struct(F.abs(goal).alias("off"), F.lit(-1).alias("bin"), F.lit(0).cast("long").alias("upto"))
+        bins = bins.withColumn(f"cut_{c}", F.least(nearest, none))
+        placed, heavier = placed + F.col(f"cut_{c}.upto"), F.col(f"total_{c}")
+    cuts = bins.groupBy("first", "shards", "dimension", "low", "width").agg(*[F.first(f"cut_{c}.bin").alias(f"cut_{c}") for c in classes])
+
+    inside = _with_bin(points, cuts)
     whole = F.col("shards") == 1
+    goes_left = F.col("bin") <= F.element_at(F.array(*[f"cut_{c}" for c in classes]), F.col("class") + 1)
     return inside.select(
         *[c for c in points.columns if c not in ("first", "shards")],
         F.when(whole | goes_left, F.col("first")).otherwise(F.col("first") + left).cast("int").alias("first"),

@@ -98,6 +98,14 @@ def test_shards_hold_near_equal_bytes_and_gapless_slots(docs, spark):
         assert sorted(r.slot for r in rows) == list(range(len(rows)))
 
 
+def test_a_tree_of_many_shards_takes_few_jobs(docs, spark):
+    """Every job leaves plans and tables behind in the driver's memory."""
+    tracker = spark.sparkContext.statusTracker()
+    before = len(tracker.getJobIdsForGroup(None))
+    assert {r.shard for r in sharding.kd_tree_shards(docs, shards=40).collect()} <= set(range(40))
+    assert 0 < len(tracker.getJobIdsForGroup(None)) - before < 90
+
+
 def test_equal_texts_share_a_shard_as_long_as_they_fit(spark):
     rng = random.Random(14)
     copied = "c" * 2984  # 30 rows of 3000 bytes: nine tenths of a shard
