@@ -2,13 +2,16 @@
 
 from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart import jobs
+from salesmart.operators import copies
 from salesmart.operators.copies import expand_with_copy_index
 from salesmart.plans.baskets import _frequent_parts, bought_together, frequent_itemsets, product_baskets
 from salesmart.plans.cube import dashboard_cube
-from salesmart.plans.warehouse import _write_keyed
+from salesmart.plans.orders import refused_ac_lines
+from salesmart.plans.warehouse import _flag_loaded, _write_keyed
 from salesmart.schemas import ORDER_LINE_COLUMNS
 from salesmart.sources.store import TableStore
 
@@ -50,6 +53,45 @@ def test_copies_are_dealt_out_before_they_are_counted(spark):
     assert "SPARK_PARTITION_ID" in plan[plan.rindex("HashAggregate"):]
 
 
+def test_copies_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(copies, "COUNTED_ROWS", 3)
+    rows = spark.createDataFrame([(i // 2,) for i in range(20)], "id long")
+    expanded = expand_with_copy_index(rows)
+    assert sorted((r.id, r._copy) for r in expanded.collect()) == [(i, c) for i in range(10) for c in (0, 1)]
+    assert "hashpartitioning(id" in _plan(expanded) and ", 7), REPARTITION_BY_NUM" in _plan(expanded)
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Tables count as too large for a broadcast, unless a count has shown that they are small."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_refused_lines_are_found_without_a_shuffle_of_the_files(spark, large_tables):
+    good, bad = "16-Mar-2021 12:00:00 AM", "not a date"
+    orders = spark.createDataFrame([(1, 5, good, 7), (2, 5, bad, 7), (3, 5, None, 7)], "id long, cust_id long, order_date string, sales_rep long")
+    items = spark.createDataFrame([(1, 1, 9, 1, good), (1, 2, 9, 1, bad), (1, 3, 9, 1, None), (2, 1, 9, 1, bad), (3, 1, 9, 1, good), (2, 2, 8, 1, bad)],
+                                  "id long, line_id long, prod_id long, quantity long, ship_date string")
+    refused = refused_ac_lines(orders, items, spark.createDataFrame([(9, 1)], "id long, unit_price int"))
+    assert sorted((r.order_id, r.line_id, r.reason, r.raw_text or "") for r in refused.collect()) == [
+        (1, 2, "bad_ship_date", bad), (2, 1, "bad_order_date", bad), (3, 1, "bad_order_date", "")]
+    assert "SortMergeJoin" not in _plan(refused)
+
+
+def test_loaded_orders_are_found_without_another_shuffle_of_the_lines(spark, large_tables):
+    heads = spark.createDataFrame([(1,), (2,)], "order_id long")
+    lines = heads.join(spark.createDataFrame([(1, 5), (1, 6), (2, 5)], "order_id long, product long"), "order_id", "left")
+    loaded = spark.createDataFrame([("AW", 1), ("AW", 1), ("NW", 2)], "source string, order_id long")
+    flagged = _flag_loaded({"AW": lines}, loaded)
+    assert sorted((r.order_id, r.product, r._seen) for r in flagged.collect()) == [(1, 5, True), (1, 6, True), (2, 5, None)]
+    # One shuffle each for orders, lines and loaded orders.
+    assert _plan(_flag_loaded({"AW": lines}, loaded)).count("Exchange hashpartitioning") == 3
+
+
 def test_rare_names_are_dropped_before_itemsets_are_searched(spark):
     baskets = spark.createDataFrame([(["a", "b", "x"],), (["a", "b"],), (["a", "y"],), (["z"],), ([],)], "items array<string>")
     assert sorted(r["items"] for r in _frequent_parts(baskets, 2).collect()) == [["a"], ["a", "b"], ["a", "b"]]
