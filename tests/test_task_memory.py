@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart import jobs
-from salesmart.operators import copies
+from salesmart.operators import copies, joins
 from salesmart.operators.copies import expand_with_copy_index
 from salesmart.plans.baskets import _frequent_parts, bought_together, frequent_itemsets, product_baskets
 from salesmart.plans.cube import dashboard_cube
-from salesmart.plans.orders import refused_ac_lines
-from salesmart.plans.warehouse import _flag_loaded, _write_keyed
+from salesmart.plans.orders import all_order_lines, refused_ac_lines
+from salesmart.plans.warehouse import PRODUCT, _flag_loaded, _write_keyed, observed_dates, open_keys
 from salesmart.schemas import ORDER_LINE_COLUMNS
+from salesmart.sources.extracts import Extracts
 from salesmart.sources.store import TableStore
+from tests.extracts import money, ts, write_extract
 
 
 def _plan(df):
@@ -92,6 +94,26 @@ def test_loaded_orders_are_found_without_another_shuffle_of_the_lines(spark, lar
     assert _plan(_flag_loaded({"AW": lines}, loaded)).count("Exchange hashpartitioning") == 3
 
 
+def test_orders_meet_their_lines_in_tasks_of_bounded_size(spark, large_tables, monkeypatch):
+    orders = [(i, "A", 1, ts(2023, 1, 1), ts(2023, 1, 2), None, 1, money(1), None, None, None) for i in range(1, 41)]
+    source = write_extract(spark, {"nw_orders": orders, "nw_order_details": [(i % 39 + 1, 1, money(2), 1, 0.0) for i in range(60)]})
+    few = sorted(map(str, all_order_lines(Extracts(spark, source)).collect()))
+    monkeypatch.setattr(joins, "JOINED_ROWS", 5)
+    lines = all_order_lines(Extracts(spark, source))
+    assert _plan(lines).count(", 12), REPARTITION_BY_NUM") == 2
+    assert sorted(map(str, lines.collect())) == few and len(few) == 61
+    # The days of the orders need no shuffle of the orders by their ids.
+    assert "REPARTITION_BY_NUM" not in _plan(observed_dates(all_order_lines(Extracts(spark, source), dealt=False)))
+
+
+def test_missing_products_of_each_part_are_noted_once(spark, tmp_path):
+    lines = _lines(spark, [("AW", 1, 5, "2023-01-01"), ("AW", 2, 5, "2023-01-01"), ("NW", 3, 5, "2023-01-01"), ("NW", 4, None, "2023-01-01"), ("AC", 5, 6, "2023-01-01")])
+    store = TableStore(spark, str(tmp_path))
+    sk = F.when(F.col("source") == "AC", F.lit(1)).cast("long")
+    store.write_part(lines.select(F.col("order_id").alias("order_details_sk"), "*", sk.alias("product_sk")), "order_details", "load=a")
+    assert sorted(map(tuple, open_keys(store, [PRODUCT]).collect())) == [("load=a", "product", "AW", "5"), ("load=a", "product", "NW", "5")]
+
+
 def test_rare_names_are_dropped_before_itemsets_are_searched(spark):
     baskets = spark.createDataFrame([(["a", "b", "x"],), (["a", "b"],), (["a", "y"],), (["z"],), ([],)], "items array<string>")
     assert sorted(r["items"] for r in _frequent_parts(baskets, 2).collect()) == [["a"], ["a", "b"], ["a", "b"]]
