@@ -4,7 +4,8 @@ Each part of the fact is reduced once, to what it adds to a table: spend by
 customer and order date, units and revenue by product and month, product names
 by order. A table is then put together from these sums, and no old order line is
 read again. A part that a load revises, because its products arrived late, is
-reduced anew, and takes the place of what it added before.
+reduced anew, and takes the place of what it added before. That concerns only
+tables with products: what customers spent stays as it is.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from salesmart.plans.baskets import order_baskets
 from salesmart.plans.demand import monthly_product_features
 from salesmart.plans.warehouse import Warehouse
+from salesmart.sources.store import unrevised
 
 
 def _customer_days(lines: DataFrame) -> DataFrame:
@@ -45,15 +47,16 @@ def refresh_derived_tables(wh: Warehouse) -> dict[str, DataFrame]:
     They are stored as derived tables of the warehouse, where the mining jobs
     find them (see :meth:`Warehouse.derived`).
     """
-    tables: dict[str, tuple[Callable, Callable]] = {
-        "customer_features": (_customer_days, _customers), "monthly_product_features": (monthly_product_features, _product_months),
-        "order_baskets": (lambda lines: order_baskets(lines, wh.table("product")), _baskets)}
-    current = {}
-    for name, (reduce, combine) in tables.items():
+    # The third value tells whether late products change what a part adds.
+    tables: dict[str, tuple[Callable, Callable, bool]] = {
+        "customer_features": (_customer_days, _customers, False), "monthly_product_features": (monthly_product_features, _product_months, True),
+        "order_baskets": (lambda lines: order_baskets(lines, wh.table("product")), _baskets, True)}
+    current, parts = {}, wh.store.parts("order_details")
+    for name, (reduce, combine, revised) in tables.items():
         added = f"{name}_by_part"
-        done, parts = set(wh.store.parts(added)), wh.store.parts("order_details")
-        for part in parts:
-            if part not in done:
-                wh.store.write_part(reduce(wh.store.read_part("order_details", part)), added, part)
-        current[name] = wh.derived(name, lambda: combine(wh.store.read(added, parts)))
+        done, names = set(wh.store.parts(added)), {part if revised else unrevised(part): part for part in parts}
+        for reduced, part in names.items():
+            if reduced not in done:
+                wh.store.write_part(reduce(wh.store.read_part("order_details", part)), added, reduced)
+        current[name] = wh.derived(name, lambda: combine(wh.store.read(added, list(names))))
     return current

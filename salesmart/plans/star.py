@@ -17,18 +17,12 @@ from salesmart.plans.employees import EMPLOYEE_COLUMNS, staff_dates
 from salesmart.plans.orders import all_order_lines, all_refused_lines
 from salesmart.plans.people import accepted_staff, customer_number, customers_on_file, refused_staff, staff_on_file
 from salesmart.plans.products import LoadCounts, load_keyed_dimension, one_row_per_key
-from salesmart.plans.warehouse import PRODUCT, Lookup, Warehouse, parts_to_key, shared_warehouse
+from salesmart.plans.warehouse import PRODUCT, Lookup, Warehouse, observed_days, parts_to_key, shared_warehouse
 
 CUSTOMER = Lookup("customer", "customer_sk", "customer_source", "customer_id", customer_number)
 EMPLOYEE = Lookup("employee", "employee_sk", "employee_source", "employee_employeeid", lambda: F.col("employee_employeeid"))
 
 
-def _days(lines: DataFrame) -> DataFrame:
-    """Distinct days on which lines were ordered or shipped. Each date is read on its own, so joins that it doesn't need drop out."""
-    return (lines.select(F.to_date("order_date").alias("day")).distinct()
-            .unionByName(lines.select(F.to_date("shipping_date").alias("day")).distinct()).filter("day IS NOT NULL").distinct())
-
-
 class StarWarehouse(Warehouse):
     """A warehouse with all four dimensions. Rows that a dimension or the fact refuses go to its rejects table, with source and reason."""
 
@@ -52,10 +46,10 @@ class StarWarehouse(Warehouse):
         """Insert the days of new order lines and of staff; days of this delivery that were there before are skipped."""
         staff = staff_dates(self.store.read("employee")).select(F.col("DATE_date").alias("day"))
         new = parts_to_key(self.store)
-        days = staff.unionByName(_days(self.store.read("order_lines", new))) if new else staff
+        days = staff.unionByName(observed_days(self.store.read("order_lines", new))) if new else staff
         skipped = 0
         if self.store.exists("date_table"):
-            delivered = staff.unionByName(_days(all_order_lines(self.src))).distinct()
+            delivered = staff.unionByName(observed_days(all_order_lines(self.src, dealt=False))).distinct()
             skipped = delivered.join(self.store.read("date_table"), F.col("day") == F.col("DATE_date"), "left_semi").count()
         rows = days.distinct().select(*date_parts(F.col("day")))
         return LoadCounts("date_table", self.store.insert_absent(rows, "date_table", ["DATE_date"]).count(), skipped, 0)

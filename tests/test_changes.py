@@ -10,6 +10,7 @@ from salesmart.plans import baskets, corrections, demand, history, refresh, rete
 from salesmart.plans.warehouse import Warehouse
 from salesmart.session import new_run_dir
 from salesmart.sources.extracts import Extracts
+from salesmart.sources.store import unrevised
 from tests.extracts import money, ts
 from tests.oracle import data_dir, normalised
 
@@ -84,6 +85,21 @@ def test_refreshed_tables_equal_a_rebuild_and_read_no_old_part(spark, monkeypatc
             assert normalised(found[name].select(*table.columns).collect()) == normalised(table.collect())
 
 
+def test_late_products_leave_what_customers_spent_as_it_is(spark):
+    source, root = data_dir("sf0.001"), new_run_dir(spark, "test-late-products")
+    src = Extracts(spark, source)
+    for products in (src.nw_products.limit(0), src.nw_products):
+        wh = Warehouse(spark, source, root, tables={"nw_products": products})
+        wh.load()
+        found = refresh.refresh_derived_tables(wh)
+    parts = wh.store.parts("order_details")
+    assert any(part != unrevised(part) for part in parts) and wh.store.parts("order_baskets_by_part") == parts
+    assert wh.store.parts("customer_features_by_part") == [unrevised(part) for part in parts]
+    lines = wh.table("order_details")
+    for name, table in {"customer_features": segments.customer_features(lines), "order_baskets": baskets.order_baskets(lines, wh.table("product"))}.items():
+        assert normalised(found[name].select(*table.columns).collect()) == normalised(table.collect())
+
+
 def test_later_sales_change_no_probability(spark):
     rows = [("NW", str(c), 2020 * 4 + q, 1) for c in range(1, 9) for q in range(0, 16, c)]
     later = [("NW", "1", 2024 * 4, 5), ("NW", "2", 2024 * 4 + 1, 5), ("NW", "new", 2024 * 4, 1)]
