@@ -11,7 +11,7 @@ from salesmart.operators.copies import expand_with_copy_index
 from salesmart.plans.baskets import _frequent_parts, bought_together, frequent_itemsets, product_baskets
 from salesmart.plans.cube import dashboard_cube
 from salesmart.plans.orders import all_order_lines, refused_ac_lines
-from salesmart.plans.warehouse import PRODUCT, _flag_loaded, _write_keyed, observed_dates, open_keys
+from salesmart.plans.warehouse import PRODUCT, _flag_loaded, _write_keyed, observed_dates, open_keys, resolve_keys
 from salesmart.schemas import ORDER_LINE_COLUMNS
 from salesmart.sources.extracts import Extracts
 from salesmart.sources.store import TableStore
@@ -94,6 +94,16 @@ def test_loaded_orders_are_found_without_another_shuffle_of_the_lines(spark, lar
     assert _plan(_flag_loaded({"AW": lines}, loaded)).count("Exchange hashpartitioning") == 3
 
 
+def test_a_large_dimension_is_cut_down_to_the_rows_that_lines_refer_to(spark, large_tables, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    ids = spark.range(joins.BROADCAST_MAX_ROWS + 1)
+    store.overwrite(ids.select((F.col("id") + 10).alias("product_sk"), F.col("id").alias("product_productid"), F.lit("AW").alias("product_source")), "product")
+    lines = _lines(spark, [("AW", 1, 5, "2023-01-01"), ("AW", 2, 5, "2023-01-01"), ("NW", 3, 5, "2023-01-01"), ("AW", 4, None, "2023-01-01"), ("AW", 5, -1, "2023-01-01")])
+    keyed = resolve_keys(lines, store, [PRODUCT])
+    assert sorted((r.order_id, r.product_sk) for r in keyed.collect()) == [(1, 15), (2, 15), (3, None), (4, None), (5, None)]
+    assert "SortMergeJoin" not in _plan(keyed)
+
+
 def test_orders_meet_their_lines_in_tasks_of_bounded_size(spark, large_tables, monkeypatch):
     orders = [(i, "A", 1, ts(2023, 1, 1), ts(2023, 1, 2), None, 1, money(1), None, None, None) for i in range(1, 41)]
     source = write_extract(spark, {"nw_orders": orders, "nw_order_details": [(i % 39 + 1, 1, money(2), 1, 0.0) for i in range(60)]})
