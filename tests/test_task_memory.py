@@ -11,7 +11,7 @@ from salesmart.operators.copies import expand_with_copy_index
 from salesmart.plans.baskets import _frequent_parts, bought_together, frequent_itemsets, product_baskets
 from salesmart.plans.cube import dashboard_cube
 from salesmart.plans.orders import all_order_lines, refused_ac_lines
-from salesmart.plans.warehouse import PRODUCT, _flag_loaded, _write_keyed, observed_dates, open_keys, resolve_keys
+from salesmart.plans.warehouse import PRODUCT, Warehouse, _flag_loaded, _write_keyed, observed_dates, open_keys, resolve_keys
 from salesmart.schemas import ORDER_LINE_COLUMNS
 from salesmart.sources.extracts import Extracts
 from salesmart.sources.store import TableStore
@@ -104,6 +104,25 @@ def test_a_large_dimension_is_cut_down_to_the_rows_that_lines_refer_to(spark, la
     assert "SortMergeJoin" not in _plan(keyed)
 
 
+def test_a_load_puts_together_the_lines_of_new_orders_only(spark, large_tables, tmp_path, monkeypatch):
+    def order(i):
+        return i, "A", 1, ts(2023, 1, i), ts(2023, 1, i), None, 1, money(1), None, None, None
+
+    details = [(i, 1, money(2), q, 0.0) for i in (1, 2, 4) for q in (1, 1, 3)]
+    first = write_extract(spark, {"nw_orders": [order(1), order(4)], "nw_order_details": details})
+    later = write_extract(spark, {"nw_orders": [order(i) for i in (1, 2, 3, 4)], "nw_order_details": details})
+    Warehouse(spark, first, str(tmp_path)).load_order_lines()
+    written = []
+    write_part = TableStore.write_part
+    monkeypatch.setattr(TableStore, "write_part", lambda store, df, name, part: (written.append((name, df)), write_part(store, df, name, part))[1])
+    counts = Warehouse(spark, later, str(tmp_path)).load_order_lines()
+    assert (counts.inserted, counts.skipped) == (4, 6)
+    lines = [df for name, df in written if name == "order_lines"]
+    assert sorted((r.order_id, r.product_quantity) for r in lines[0].collect()) == [(2, 1), (2, 1), (2, 3), (3, None)]
+    # Other orders and lines drop out before the shuffle.
+    assert _plan(lines[0]).count("BroadcastHashJoin") >= 6
+
+
 def test_orders_meet_their_lines_in_tasks_of_bounded_size(spark, large_tables, monkeypatch):
     orders = [(i, "A", 1, ts(2023, 1, 1), ts(2023, 1, 2), None, 1, money(1), None, None, None) for i in range(1, 41)]
     source = write_extract(spark, {"nw_orders": orders, "nw_order_details": [(i % 39 + 1, 1, money(2), 1, 0.0) for i in range(60)]})
